@@ -2,8 +2,21 @@
 
 from __future__ import annotations
 
-from rebatescope.plans import leakage
+from rebatescope.plans import leakage, profiling
 
 JOBS = {
     "top_leakage_lines": leakage.top_leakage_lines,
+    "category_mix": profiling.category_mix,
+    "group_stats": profiling.group_stats,
+    "monthly_claim_volume": profiling.monthly_claim_volume,
+    "realization_histogram": profiling.realization_histogram,
+    "dispute_totals": profiling.dispute_totals,
+    "label_summary": profiling.label_summary,
+    "formulary_coverage": profiling.formulary_coverage,
+    "top_products": profiling.top_products,
+    "steepest_drops": profiling.steepest_drops,
+    "table_profile": profiling.table_profile,
+    "runout_status": profiling.runout_status,
+    "channel_share": profiling.channel_share,
+    "net_claims": profiling.net_claims,
 }
