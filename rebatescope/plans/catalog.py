@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from rebatescope.plans import leakage, profiling
+from rebatescope.plans import leakage, pricing, profiling
 
 JOBS = {
     "top_leakage_lines": leakage.top_leakage_lines,
@@ -19,4 +19,7 @@ JOBS = {
     "runout_status": profiling.runout_status,
     "channel_share": profiling.channel_share,
     "net_claims": profiling.net_claims,
+    "price_invoices": pricing.price_invoices,
+    "price_paid_claims": pricing.price_paid_claims,
+    "resolve_eligibility": pricing.resolve_eligibility,
 }
