@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from rebatescope.plans import leakage, pricing, profiling
+from rebatescope.plans import leakage, pricing, profiling, series
 
 JOBS = {
     "top_leakage_lines": leakage.top_leakage_lines,
@@ -22,4 +22,15 @@ JOBS = {
     "price_invoices": pricing.price_invoices,
     "price_paid_claims": pricing.price_paid_claims,
     "resolve_eligibility": pricing.resolve_eligibility,
+    "trailing_median_change": series.trailing_median_change,
+    "period_change": series.period_change,
+    "rolling_zscore": series.rolling_zscore,
+    "seasonal_residuals": series.seasonal_residuals,
+    "control_chart_alarms": series.control_chart_alarms,
+    "change_points": series.change_points,
+    "peer_zscore": series.peer_zscore,
+    "robust_zscore": series.robust_zscore,
+    "peer_benchmark": series.peer_benchmark,
+    "fence_outliers": series.fence_outliers,
+    "dispute_spike_pattern": series.dispute_spike_pattern,
 }
