@@ -58,7 +58,7 @@ def monthly_claim_volume(claims: DataFrame) -> DataFrame:
 def realization_histogram(invoices: DataFrame, bins: int = 50, top: float = 1.1) -> DataFrame:
     """Histogram of actual/expected clipped to [0, top] in equal bins; top falls in the last bin."""
     r = (invoices.where((F.col("expected_rebate") > 0) & F.col("actual_rebate").isNotNull())
-         .select(F.least(F.greatest(F.col("actual_rebate") / F.col("expected_rebate"), F.lit(0.0)), F.lit(top)).alias("r")))
+         .select(F.least(F.greatest(F.try_divide(F.col("actual_rebate"), F.col("expected_rebate")), F.lit(0.0)), F.lit(top)).alias("r")))
     b = F.least(F.floor(F.col("r") * bins / top).cast("int"), F.lit(bins - 1))
     counts = r.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("lines"))
     spark = invoices.sparkSession

@@ -177,7 +177,7 @@ def fence_outliers(invoices: DataFrame, by: list[str] | None = None, z_limit: fl
     """Realization outliers by z-score, by 1.5·IQR fences and by the extreme ``pct`` tails."""
     by = by or []
     lines = (invoices.where((F.col("expected_rebate") > 0) & F.col("actual_rebate").isNotNull())
-             .withColumn("value", F.col("actual_rebate") / F.col("expected_rebate"))
+             .withColumn("value", F.try_divide(F.col("actual_rebate"), F.col("expected_rebate")))
              .withColumn("_all", F.lit(1)))
     keys = by or ["_all"]
     mom = lines.groupBy(*keys).agg(F.avg("value").alias("_m"), F.stddev_samp("value").alias("_sd"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from rebatescope.plans import leakage, pricing, profiling, series
+from rebatescope.plans import leakage, pricing, profiling, quality, series
 
 JOBS = {
     "top_leakage_lines": leakage.top_leakage_lines,
@@ -33,4 +33,17 @@ JOBS = {
     "peer_benchmark": series.peer_benchmark,
     "fence_outliers": series.fence_outliers,
     "dispute_spike_pattern": series.dispute_spike_pattern,
+    "validate_rebate_dataset": quality.validate_rebate_dataset,
+    "record_violations": quality.record_violations,
+    "orphan_key_report": quality.orphan_key_report,
+    "net_count_check": quality.net_count_check,
+    "gross_cost_check": quality.gross_cost_check,
+    "effective_date_check": quality.effective_date_check,
+    "baseline_realization_check": quality.baseline_realization_check,
+    "contract_sanity_check": quality.contract_sanity_check,
+    "payment_tieout": quality.payment_tieout,
+    "normalize_ndc_codes": quality.normalize_ndc_codes,
+    "orphan_reversal_pattern": quality.orphan_reversal_pattern,
+    "product_churn": quality.product_churn,
+    "load_claim_feed": quality.load_claim_feed,
 }

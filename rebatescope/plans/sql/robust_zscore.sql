@@ -13,9 +13,10 @@ WITH s AS (
   SELECT brand_family, quarter, QUANTILE_CONT(value, 0.5) AS median FROM p GROUP BY 1, 2
 ), mad AS (
   SELECT p.brand_family, p.quarter, QUANTILE_CONT(ABS(p.value - m.median), 0.5) AS mad
-  FROM p JOIN med m ON m.brand_family = p.brand_family AND m.quarter = p.quarter GROUP BY 1, 2
+  FROM p JOIN med m ON m.brand_family IS NOT DISTINCT FROM p.brand_family AND m.quarter = p.quarter GROUP BY 1, 2
 ), z AS (
   SELECT p.*, m.median, a.mad, CASE WHEN a.mad <> 0 THEN 0.6745 * (p.value - m.median) / a.mad END AS z
-  FROM p JOIN med m USING (brand_family, quarter) JOIN mad a USING (brand_family, quarter)
+  FROM p JOIN med m ON m.brand_family IS NOT DISTINCT FROM p.brand_family AND m.quarter = p.quarter
+  JOIN mad a ON a.brand_family IS NOT DISTINCT FROM p.brand_family AND a.quarter = p.quarter
 )
 SELECT ndc11, client_id, quarter, brand_family, value, median, mad, z, COALESCE(z < -3, FALSE) AS flag FROM z
