@@ -48,12 +48,18 @@ def leakage_rule_hits(invoices: DataFrame, drugs: DataFrame) -> DataFrame:
             .drop("ndc_known"))
 
 
+def first_rule_type() -> F.Column:
+    """The first leakage rule a line hits, in ``RULE_ORDER``, or null.
+
+    Reads the amount columns and a boolean ``ndc_known`` column.
+    """
+    return F.coalesce(*[F.when(F.coalesce(test, F.lit(False)), F.lit(name)) for name, test, _ in _rule_tests()])
+
+
 def first_rule_hit(invoices: DataFrame, drugs: DataFrame) -> DataFrame:
     """Per invoice line with expected > 0: the first rule it hits in ``RULE_ORDER``, else null."""
     lines = with_mapped_flag(invoices.where(F.col("expected_rebate") > 0), drugs)
-    first = F.coalesce(*[F.when(F.coalesce(test, F.lit(False)), F.lit(name))
-                         for name, test, _ in _rule_tests()])
-    return lines.withColumn("anomaly_type", first).drop("ndc_known")
+    return lines.withColumn("anomaly_type", first_rule_type()).drop("ndc_known")
 
 
 def top_leakage_lines(invoices: DataFrame, drugs: DataFrame, k: int = 100) -> DataFrame:

@@ -90,3 +90,28 @@ def frame_median(value: str | Column, window) -> Column:
 
 def ceil_log2(n: int) -> int:
     return max(1, math.ceil(math.log2(max(n, 2))))
+
+
+def running_totals(df: DataFrame, order: list, sums: list[str]) -> DataFrame:
+    """Global 1-based ``_rank`` by ``order`` and inclusive running sums ``_cum_<col>``.
+
+    The rows are range-partitioned by the ordering; each partition computes
+    local running sums, and per-partition totals (one row per partition) give
+    the offsets. No task holds more than one range partition.
+    """
+    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
+    parts = df.repartitionByRange(_partitions(df), *order_cols).withColumn("_pid", F.spark_partition_id())
+    local = Window.partitionBy("_pid").orderBy(*order_cols)
+    running = Window.partitionBy("_pid").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    parts = parts.withColumn("_lrank", F.row_number().over(local))
+    for s in sums:
+        parts = parts.withColumn(f"_lcum_{s}", F.sum(s).over(running))
+    totals = parts.groupBy("_pid").agg(F.count(F.lit(1)).alias("_pc"), *[F.sum(s).alias(f"_pt_{s}") for s in sums])
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # one row per partition: the unpartitioned window is bounded by the partition count
+    offs = totals.select("_pid", F.coalesce(F.sum("_pc").over(before), F.lit(0)).alias("_off"),
+                         *[F.coalesce(F.sum(f"_pt_{s}").over(before), F.lit(0)).alias(f"_off_{s}") for s in sums])
+    out = parts.join(F.broadcast(offs), "_pid").withColumn("_rank", F.col("_off") + F.col("_lrank"))
+    for s in sums:
+        out = out.withColumn(f"_cum_{s}", F.col(f"_off_{s}") + F.col(f"_lcum_{s}"))
+    return out.drop("_pid", "_lrank", "_off", *[f"_lcum_{s}" for s in sums], *[f"_off_{s}" for s in sums])

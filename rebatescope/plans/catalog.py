@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from rebatescope.plans import leakage, pricing, profiling, quality, series
+from rebatescope.plans import evaluation, leakage, pricing, profiling, quality, scoring, series
 
 JOBS = {
     "top_leakage_lines": leakage.top_leakage_lines,
@@ -46,4 +46,11 @@ JOBS = {
     "orphan_reversal_pattern": quality.orphan_reversal_pattern,
     "product_churn": quality.product_churn,
     "load_claim_feed": quality.load_claim_feed,
+    "score_audit_queue": scoring.score_audit_queue,
+    "invoice_anomaly_scores": scoring.invoice_anomaly_scores,
+    "segment_forest_scores": scoring.segment_forest_scores,
+    "queue_precision_recall": evaluation.queue_precision_recall,
+    "dollars_captured": evaluation.dollars_captured,
+    "detection_summary": evaluation.detection_summary,
+    "ranking_curves": evaluation.ranking_curves,
 }
