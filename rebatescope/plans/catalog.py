@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from rebatescope.plans import evaluation, leakage, pricing, profiling, quality, scoring, series
+from rebatescope.plans import evaluation, leakage, pricing, profiling, quality, reports, scoring, series
 
 JOBS = {
     "top_leakage_lines": leakage.top_leakage_lines,
@@ -53,4 +53,11 @@ JOBS = {
     "dollars_captured": evaluation.dollars_captured,
     "detection_summary": evaluation.detection_summary,
     "ranking_curves": evaluation.ranking_curves,
+    "audit_window_risk": reports.audit_window_risk,
+    "leakage_summary": reports.leakage_summary,
+    "time_split": reports.time_split,
+    "training_rows": reports.training_rows,
+    "config_rules": reports.config_rules,
+    "recovery_metrics": reports.recovery_metrics,
+    "top_volume_pairs": reports.top_volume_pairs,
 }
