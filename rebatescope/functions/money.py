@@ -21,3 +21,12 @@ def units4(col: str | Column) -> Column:
 def safe_div(num: Column, den: Column) -> Column:
     """num / den, null when the divisor is zero or null (never raises under ANSI)."""
     return F.try_divide(num.cast("double"), F.nullif(den.cast("double"), F.lit(0.0)))
+
+
+def exact_product(*factors: Column) -> Column:
+    """Product of doubles computed in decimal arithmetic, so half-cent cases round consistently."""
+    out = None
+    for f in factors:
+        d = f.cast("decimal(20,8)")
+        out = d if out is None else (out * d).cast("decimal(38,8)")
+    return out

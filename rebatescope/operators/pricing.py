@@ -66,10 +66,13 @@ def price_invoices(claims: DataFrame, drugs: DataFrame, contracts: DataFrame, se
         cents(F.lit(0.0)).alias("disputed_rebate"), cents(actual).alias("paid_rebate"))
 
 
-def paid_claims_with_drug(claims: DataFrame, drugs: DataFrame, inner: bool = True) -> DataFrame:
-    """Paid claims (first arrival) with client, quarter and the drug version in force on the fill date."""
-    c = (first_arrival(claims).where(F.col("claim_status") == "paid")
-         .withColumns({"client_id": client_key("group_id"), "quarter": quarter_of("fill_date")}))
+def paid_claims_with_drug(claims: DataFrame, drugs: DataFrame, inner: bool = True,
+                          paid_only: bool = True) -> DataFrame:
+    """Claims (first arrival; paid only by default) with client, quarter and the drug version in force."""
+    c = first_arrival(claims)
+    if paid_only:
+        c = c.where(F.col("claim_status") == "paid")
+    c = c.withColumns({"client_id": client_key("group_id"), "quarter": quarter_of("fill_date")})
     d = drugs.select(F.col("ndc11").alias("_d_ndc"), "brand_family", "manufacturer", "gpi_class", "specialty_flag",
                      "package_size", "launch_date", F.col("effective_date_start").alias("_d_start"),
                      F.col("effective_date_end").alias("_d_end"))
@@ -134,15 +137,22 @@ def price_paid_claims(claims: DataFrame, drugs: DataFrame, formulary: DataFrame,
         cents(expected).alias("expected_rebate"), *extra_columns)
 
 
-def priced_claims_detail(claims: DataFrame, drugs: DataFrame, formulary: DataFrame, contracts: DataFrame) -> DataFrame:
-    """``price_paid_claims`` plus the matched drug, formulary and contract dates used by context features."""
-    c = paid_claims_with_drug(claims, drugs).select(
-        "claim_id", "client_id", "ndc11", "fill_date", "quarter", "manufacturer", "brand_family",
-        "days_supply", "quantity", "gross_drug_cost", "gpi_class", "package_size", "launch_date")
+def priced_claims_detail(claims: DataFrame, drugs: DataFrame, formulary: DataFrame, contracts: DataFrame,
+                         paid_only: bool = True) -> DataFrame:
+    """Claims priced as in ``price_paid_claims`` with the matched drug, formulary and contract details.
+
+    With ``paid_only=False`` every status is priced the same way (for volume analytics).
+    """
+    c = paid_claims_with_drug(claims, drugs, paid_only=paid_only).select(
+        "claim_id", "client_id", "ndc11", "fill_date", "quarter", "manufacturer", "brand_family", "member_id",
+        "claim_status", F.lower(F.trim("channel")).alias("channel"), "days_supply", "quantity", "gross_drug_cost",
+        "gpi_class", "specialty_flag", "package_size", "launch_date")
     priced = _attach_formulary_and_contract(c, formulary, contracts, all_client_fallback=False)
+    expected = claim_rebate("_k.rebate_basis", "_k.rebate_rate", "days_supply", "gross_drug_cost", "quantity")
     return priced.select("*", F.col("_k.contract_id").alias("contract_id"),
                          F.col("_k.effective_date_start").alias("contract_start"),
-                         F.col("_k.effective_date_end").alias("contract_end")).drop("_k")
+                         F.col("_k.effective_date_end").alias("contract_end"),
+                         cents(expected).alias("expected_rebate")).drop("_k")
 
 
 def resolve_eligibility(claims: DataFrame, drugs: DataFrame, formulary: DataFrame, contracts: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from rebatescope.plans import evaluation, leakage, pricing, profiling, quality, reports, scoring, series
+from rebatescope.plans import analytics, evaluation, leakage, pricing, profiling, quality, reports, scoring, series
 
 JOBS = {
     "top_leakage_lines": leakage.top_leakage_lines,
@@ -60,4 +60,10 @@ JOBS = {
     "config_rules": reports.config_rules,
     "recovery_metrics": reports.recovery_metrics,
     "top_volume_pairs": reports.top_volume_pairs,
+    "yield_features": analytics.yield_features,
+    "modeling_table": analytics.modeling_table,
+    "multi_grain_rollup": analytics.multi_grain_rollup,
+    "context_features": analytics.context_features,
+    "benchmark_claims": analytics.benchmark_claims,
+    "reconcile_rebates": analytics.reconcile_rebates,
 }
