@@ -125,9 +125,9 @@ def price_paid_claims(claims: DataFrame, drugs: DataFrame, formulary: DataFrame,
 
     One output row per paid claim whose NDC has a drug version in force.
     """
-    c = paid_claims_with_drug(claims, drugs).select(
-        "claim_id", "client_id", "ndc11", "fill_date", "quarter", "manufacturer", "brand_family",
-        "days_supply", "quantity", "gross_drug_cost", *extra_columns)
+    base = ["claim_id", "client_id", "ndc11", "fill_date", "quarter", "manufacturer", "brand_family",
+            "days_supply", "quantity", "gross_drug_cost"]
+    c = paid_claims_with_drug(claims, drugs).select(*base, *[x for x in extra_columns if x not in base])
     priced = _attach_formulary_and_contract(c, formulary, contracts, all_client_fallback=False)
     expected = claim_rebate("_k.rebate_basis", "_k.rebate_rate", "days_supply", "gross_drug_cost", "quantity")
     return priced.select(

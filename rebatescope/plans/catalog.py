@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from rebatescope.plans import analytics, evaluation, leakage, pricing, profiling, quality, reports, scoring, series
+from rebatescope.plans import analytics, evaluation, leakage, patterns, pricing, profiling, quality, reports, scoring, series
 
 JOBS = {
     "top_leakage_lines": leakage.top_leakage_lines,
@@ -66,4 +66,14 @@ JOBS = {
     "context_features": analytics.context_features,
     "benchmark_claims": analytics.benchmark_claims,
     "reconcile_rebates": analytics.reconcile_rebates,
+    "unmapped_launch_pattern": patterns.unmapped_launch_pattern,
+    "yield_collapse_pattern": patterns.yield_collapse_pattern,
+    "channel_omission_pattern": patterns.channel_omission_pattern,
+    "wrong_exclusion_pattern": patterns.wrong_exclusion_pattern,
+    "unit_error_pattern": patterns.unit_error_pattern,
+    "guarantee_shortfall_pattern": patterns.guarantee_shortfall_pattern,
+    "late_claim_pattern": patterns.late_claim_pattern,
+    "tier_mismatch_pattern": patterns.tier_mismatch_pattern,
+    "leakage_case_union": patterns.leakage_case_union,
+    "expected_recovery": patterns.expected_recovery,
 }
