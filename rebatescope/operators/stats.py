@@ -115,3 +115,18 @@ def running_totals(df: DataFrame, order: list, sums: list[str]) -> DataFrame:
     for s in sums:
         out = out.withColumn(f"_cum_{s}", F.col(f"_off_{s}") + F.col(f"_lcum_{s}"))
     return out.drop("_pid", "_lrank", "_off", *[f"_lcum_{s}" for s in sums], *[f"_off_{s}" for s in sums])
+
+
+def top_n_per_group(df: DataFrame, keys: list[str], order: list, n: int, salts: int = 32) -> DataFrame:
+    """The first ``n`` rows per key group by ``order``, with ``rank`` 1..n.
+
+    Hot groups are split first: each row goes to one of ``salts`` sub-groups
+    by hash, the first n are kept per sub-group, and only those (at most
+    n × salts per group) are ranked per group. No task sorts a whole hot group.
+    """
+    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(salts)))
+    w1 = Window.partitionBy(*keys, "_salt").orderBy(*order_cols)
+    pre = salted.withColumn("_r1", F.row_number().over(w1)).where(F.col("_r1") <= n).drop("_r1", "_salt")
+    w2 = Window.partitionBy(*keys).orderBy(*order_cols)
+    return pre.withColumn("rank", F.row_number().over(w2).cast("int")).where(F.col("rank") <= n)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from rebatescope.plans import analytics, evaluation, leakage, patterns, pricing, profiling, quality, reports, scoring, series
+from rebatescope.plans import analytics, cases, evaluation, leakage, patterns, pricing, profiling, quality, reports, scoring, series
 
 JOBS = {
     "top_leakage_lines": leakage.top_leakage_lines,
@@ -76,4 +76,12 @@ JOBS = {
     "tier_mismatch_pattern": patterns.tier_mismatch_pattern,
     "leakage_case_union": patterns.leakage_case_union,
     "expected_recovery": patterns.expected_recovery,
+    "materiality_flags": cases.materiality_flags,
+    "dollar_priority": cases.dollar_priority,
+    "gated_priority": cases.gated_priority,
+    "material_queue": cases.material_queue,
+    "reason_codes": cases.reason_codes,
+    "explain_cases": cases.explain_cases,
+    "case_evidence": cases.case_evidence,
+    "cross_grain_gaps": cases.cross_grain_gaps,
 }
