@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from rebatescope.plans import analytics, cases, evaluation, leakage, patterns, pricing, profiling, quality, reports, scoring, series
+from rebatescope.plans import analytics, cases, evaluation, io, leakage, patterns, pricing, profiling, quality, reports, scoring, series
 
 JOBS = {
     "top_leakage_lines": leakage.top_leakage_lines,
@@ -84,4 +84,9 @@ JOBS = {
     "explain_cases": cases.explain_cases,
     "case_evidence": cases.case_evidence,
     "cross_grain_gaps": cases.cross_grain_gaps,
+    "write_domain_tables": io.write_domain_tables,
+    "export_contract_extract": io.export_contract_extract,
+    "tokenize_members": io.tokenize_members,
+    "pmpm_metrics": io.pmpm_metrics,
+    "convert_medical_units": io.convert_medical_units,
 }
