@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from rebatescope.plans import analytics, cases, evaluation, io, leakage, patterns, pricing, profiling, quality, reports, scoring, series
+from rebatescope.plans import analytics, backtest, cases, evaluation, io, leakage, patterns, pricing, profiling, quality, reports, scoring, series
 
 JOBS = {
     "top_leakage_lines": leakage.top_leakage_lines,
@@ -89,4 +89,13 @@ JOBS = {
     "tokenize_members": io.tokenize_members,
     "pmpm_metrics": io.pmpm_metrics,
     "convert_medical_units": io.convert_medical_units,
+    "inject_missing_rebate": backtest.inject_missing_rebate,
+    "inject_unmapped_ndc": backtest.inject_unmapped_ndc,
+    "inject_yield_collapse": backtest.inject_yield_collapse,
+    "inject_channel_omission": backtest.inject_channel_omission,
+    "inject_unit_error": backtest.inject_unit_error,
+    "inject_dispute_spike": backtest.inject_dispute_spike,
+    "inject_missing_true_up": backtest.inject_missing_true_up,
+    "build_backtest_set": backtest.build_backtest_set,
+    "detector_backtest": backtest.detector_backtest,
 }
