@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from rebatescope.plans import analytics, backtest, cases, evaluation, io, leakage, patterns, pricing, profiling, quality, reports, scoring, series
+from rebatescope.plans import analytics, backtest, cases, evaluation, io, leakage, models, patterns, pricing, profiling, quality, reports, scoring, series
 
 JOBS = {
     "top_leakage_lines": leakage.top_leakage_lines,
@@ -98,4 +98,9 @@ JOBS = {
     "inject_missing_true_up": backtest.inject_missing_true_up,
     "build_backtest_set": backtest.build_backtest_set,
     "detector_backtest": backtest.detector_backtest,
+    "tail_outlier_scores": models.tail_outlier_scores,
+    "select_features": models.select_features,
+    "encode_features": models.encode_features,
+    "cluster_outliers": models.cluster_outliers,
+    "recovery_model": models.recovery_model,
 }
