@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from rebatescope.plans import analytics, backtest, cases, evaluation, io, leakage, models, patterns, pricing, profiling, quality, reports, scoring, series
+from rebatescope.plans import analytics, backtest, cases, derive, evaluation, io, leakage, models, patterns, pricing, profiling, quality, reports, scoring, series
 
 JOBS = {
     "top_leakage_lines": leakage.top_leakage_lines,
@@ -103,4 +103,8 @@ JOBS = {
     "encode_features": models.encode_features,
     "cluster_outliers": models.cluster_outliers,
     "recovery_model": models.recovery_model,
+    "expand_claims": derive.expand_claims,
+    "derive_drugs": derive.derive_drugs,
+    "derive_formulary": derive.derive_formulary,
+    "derive_contracts": derive.derive_contracts,
 }
