@@ -107,4 +107,8 @@ JOBS = {
     "derive_drugs": derive.derive_drugs,
     "derive_formulary": derive.derive_formulary,
     "derive_contracts": derive.derive_contracts,
+    "claim_quality_flags": quality.claim_quality_flags,
+    "quality_scorecard": quality.quality_scorecard,
+    "queue_diagnostics": quality.queue_diagnostics,
+    "detection_by_type": evaluation.detection_by_type,
 }

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rebatescope.operators import quality as ops
+from rebatescope.operators.diagnostics import claim_quality_flags as flags
+from rebatescope.operators.diagnostics import quality_scorecard as card
+from rebatescope.operators.diagnostics import queue_diagnostics as diag
 from rebatescope.sources.sinks import write_partitioned
 from rebatescope.sources.tables import Tables
 from rebatescope.sources.workspace import run_dir
@@ -98,10 +102,28 @@ def load_claim_feed(spark: SparkSession, tables_dir: str, as_of: str = "2025-12-
 
 def claim_feed_report(spark: SparkSession, tables_dir: str, feed_dir: str) -> DataFrame:
     """Rows read, repeated, kept and quarantined by a ``load_claim_feed`` run stored in ``feed_dir``."""
-    from pyspark.sql import functions as F
     t = Tables(spark, tables_dir)
     read = t.rx_claims.agg(F.count(F.lit(1)).alias("rows_read"), F.count_distinct("claim_id").alias("_ids"))
     kept = spark.read.parquet(f"{feed_dir}/history").agg(F.count(F.lit(1)).alias("rows_kept"))
     quar = spark.read.parquet(f"{feed_dir}/quarantine").agg(F.count(F.lit(1)).alias("rows_quarantined"))
     return read.crossJoin(kept).crossJoin(quar).select(
         "rows_read", (F.col("rows_read") - F.col("_ids")).alias("rows_repeated"), "rows_kept", "rows_quarantined")
+
+
+def claim_quality_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seventeen data-quality flags per claim."""
+    t = Tables(spark, tables_dir)
+    return flags(t.rx_claims, t.drugs, t.formulary, t.rebate_contracts, t.enrollment)
+
+
+def quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly data-quality scorecard with stop-modelling gates and alerts."""
+    t = Tables(spark, tables_dir)
+    f = flags(t.rx_claims, t.drugs, t.formulary, t.rebate_contracts, t.enrollment).checkpoint()
+    return card(f, t.rebate_invoices, t.rebate_payments, t.rebate_contracts, t.rx_claims)
+
+
+def queue_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ground-truth-free checks of the audit queue."""
+    t = Tables(spark, tables_dir)
+    return diag(t.case_outcomes, t.rebate_invoices)
