@@ -22,7 +22,8 @@ def load_feed(spark: SparkSession, path: str | list[str], schema: StructType, se
     with_corrupt = StructType(schema.fields + [StructField(CORRUPT, StringType(), True)])
     raw = (spark.read.schema(with_corrupt).option("header", True).option("sep", sep).option("mode", "PERMISSIVE")
            .option("columnNameOfCorruptRecord", CORRUPT).option("dateFormat", "yyyy-MM-dd")
-           .option("nullValue", "").option("enforceSchema", False).csv(path))
+           .option("nullValue", "").option("enforceSchema", False).option("ignoreLeadingWhiteSpace", False)
+           .option("ignoreTrailingWhiteSpace", False).csv(path))
     raw = raw.checkpoint()  # the corrupt-record column may only be queried on materialised rows
     bad_required = F.lit(False)
     for r in required:
@@ -61,7 +62,9 @@ def export_extract(df: DataFrame, path: str, sep: str = ",") -> DataFrame:
     """Writes ``df`` as a delimited extract with a header and returns it read back as text."""
     text = df.select(*[plain_text(f.name, f.dataType).alias(f.name) for f in df.schema.fields])
     (text.write.mode("overwrite").option("header", True).option("sep", sep).option("nullValue", "")
-         .option("emptyValue", "").option("quoteAll", False).csv(path))
+         .option("emptyValue", "").option("quoteAll", False).option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).csv(path))
     schema = StructType([StructField(f.name, StringType(), True) for f in df.schema.fields])
     return (df.sparkSession.read.schema(schema).option("header", True).option("sep", sep)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("multiLine", True).csv(path))

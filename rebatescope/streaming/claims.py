@@ -56,7 +56,7 @@ def ingest_claims(spark: SparkSession, source_dir: str, history_dir: str, checkp
     q = (claim_stream(spark, source_dir, max_files_per_batch).writeStream.foreachBatch(batch)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.schema(CLAIM_SCHEMA).parquet(history_dir)
+    return spark.read.schema(CLAIM_SCHEMA).parquet(history_dir).select(*CLAIM_SCHEMA.fieldNames())
 
 
 def utilization(history: DataFrame) -> DataFrame:
