@@ -27,3 +27,14 @@ def key_hash(seed: int, purpose: str, *keys: str | Column) -> Column:
 def key_uniform(seed: int, purpose: str, *keys: str | Column) -> Column:
     """Uniform number in (0, 1) repeatable for the same seed, purpose and keys."""
     return (key_hash(seed, purpose, *keys).cast("double") + 0.5) / F.lit(TWO_POW_52)
+
+
+def fast_uniform(seed: int, purpose: str, *keys: str | Column) -> Column:
+    """Uniform number in (0, 1) from a 64-bit xxHash of seed, purpose and keys.
+
+    Cheaper than the MD5 draw for internal sampling that runs once per key and
+    tree; it is equally repeatable but has no plain-SQL counterpart.
+    """
+    cols = [F.lit(int(seed)), F.lit(purpose)] + [F.col(k) if isinstance(k, str) else k for k in keys]
+    h = F.pmod(F.xxhash64(*cols), F.lit(2 ** 52))
+    return (h.cast("double") + 0.5) / F.lit(TWO_POW_52)

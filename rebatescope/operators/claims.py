@@ -16,8 +16,11 @@ def first_arrival(claims: DataFrame) -> DataFrame:
     """One row per ``claim_id``: the row that arrived first.
 
     Rows equal in claim_id and arrival time are copies, so ties are harmless.
+    Written as ``row_number() = 1`` so Spark limits each claim's rows before
+    the shuffle (window group limit) and sorts the feed only once.
     """
-    return keep_first(claims, ["claim_id"], ["arrival_ts"])
+    w = Window.partitionBy("claim_id").orderBy("arrival_ts")
+    return claims.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def with_claim_keys(claims: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ from rebatescope.functions.money import cents, units4
 from rebatescope.functions.quarters import quarter_of
 from rebatescope.functions.rebate import claim_rebate, invoice_rebate
 from rebatescope.operators.claims import first_arrival
-from rebatescope.operators.common import in_force, keep_first, keep_last
-from rebatescope.operators.reference import latest_drugs
+from rebatescope.operators.common import in_force, keep_first
+from rebatescope.operators.reference import drug_intervals, latest_drugs
 
 
 def quarterly_utilization(claims: DataFrame, drugs: DataFrame) -> DataFrame:
@@ -73,13 +73,12 @@ def paid_claims_with_drug(claims: DataFrame, drugs: DataFrame, inner: bool = Tru
     if paid_only:
         c = c.where(F.col("claim_status") == "paid")
     c = c.withColumns({"client_id": client_key("group_id"), "quarter": quarter_of("fill_date")})
-    d = drugs.select(F.col("ndc11").alias("_d_ndc"), "brand_family", "manufacturer", "gpi_class", "specialty_flag",
+    d = drug_intervals(drugs).select(F.col("ndc11").alias("_d_ndc"), "brand_family", "manufacturer", "gpi_class", "specialty_flag",
                      "package_size", "launch_date", F.col("effective_date_start").alias("_d_start"),
                      F.col("effective_date_end").alias("_d_end"))
     cond = (F.col("ndc11") == F.col("_d_ndc")) & in_force("_d_start", "_d_end", "fill_date")
-    j = c.join(d, cond, "inner" if inner else "left")
-    # two versions never overlap in clean data; keep the later one if they do
-    return keep_last(j, ["claim_id"], ["_d_start"]).drop("_d_ndc", "_d_end")
+    # versions are made non-overlapping first, so each claim matches at most one
+    return c.join(d, cond, "inner" if inner else "left").drop("_d_ndc", "_d_end")
 
 
 def _attach_formulary_and_contract(c: DataFrame, formulary: DataFrame, contracts: DataFrame,
@@ -111,8 +110,8 @@ def _attach_formulary_and_contract(c: DataFrame, formulary: DataFrame, contracts
         F.first(F.struct(*base_cols)).alias("_c"),
         F.max_by("_f", F.struct(F.col("_f.effective_date_start"), F.negative(F.col("_f.tier")))).alias("_f"),
         F.min_by("_k", F.struct(F.when(own, 0).otherwise(1), F.col("_k.contract_seq"), F.col("_k.contract_id"))).alias("_k"),
-        F.count_distinct(F.when(own, F.col("_k.contract_id"))).alias("_own"),
-        F.count_distinct(F.when(~own, F.col("_k.contract_id"))).alias("_any"))
+        F.size(F.collect_set(F.when(own, F.col("_k.contract_id")))).alias("_own"),
+        F.size(F.collect_set(F.when(~own, F.col("_k.contract_id")))).alias("_any"))
     matches = F.when(F.col("_own") > 0, F.col("_own")).otherwise(F.col("_any")) if all_client_fallback else F.col("_own")
     return agg.select("claim_id", "_c.*", F.col("_f.tier").alias("tier"), F.col("_f.preferred_flag").alias("preferred_flag"),
                       F.col("_f.effective_date_start").alias("formulary_start"), "_k",
