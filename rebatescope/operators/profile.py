@@ -155,3 +155,34 @@ def runout_status(invoices: DataFrame, as_of: str = "2026-03-31", months: int =
     return (q.withColumn("quarter_end", end)
             .withColumn("final_from", F.add_months("quarter_end", months))
             .withColumn("status", F.when(F.col("final_from") <= F.lit(as_of).cast("date"), "FINAL").otherwise("RUNOUT")))
+
+
+def histogram(df: DataFrame, value: str, bins: int, low: float, high: float, by: str | None = None) -> DataFrame:
+    """Equal-width histogram of ``value`` over [low, high], values clipped into range, the top edge
+    folded into the last bin; one row per (group,) bin including empty bins. Nulls are left out."""
+    spark = df.sparkSession
+    width = (high - low) / bins
+    v = F.least(F.greatest(F.col(value).cast("double"), F.lit(low)), F.lit(high))
+    b = F.least(F.floor((v - low) / width).cast("int"), F.lit(bins - 1))
+    keys = [by] if by else []
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
+    if by:
+        grid = df.select(by).distinct().select(by, F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+        j = grid.join(counts, [by, "bin"], "left")
+    else:
+        j = grid.join(F.broadcast(counts), "bin", "left")
+    return j.select(*keys, "bin", (F.lit(low) + F.col("bin") * width).alias("lower"),
+                    (F.lit(low) + (F.col("bin") + 1) * width).alias("upper"),
+                    F.coalesce("n", F.lit(0)).cast("bigint").alias("lines"))
+
+
+def value_summary(df: DataFrame, value: str, by: str | None = None) -> DataFrame:
+    """Count, mean, deviation, min, quartiles and max of ``value`` (per group)."""
+    keys = [by] if by else ["_all"]
+    base = df if by else df.withColumn("_all", F.lit("all"))
+    basic = base.groupBy(*keys).agg(F.count(value).alias("n"), F.avg(value).alias("mean"),
+                                    F.stddev_samp(value).alias("stddev"), F.min(value).alias("min"),
+                                    F.max(value).alias("max"))
+    q = group_quantiles(base, keys, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}).drop("n")
+    return basic.join(q, keys, "left")

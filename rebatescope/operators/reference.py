@@ -42,3 +42,10 @@ def drug_intervals(drugs: DataFrame) -> DataFrame:
     clipped = F.when(nxt.isNotNull() & (F.col("effective_date_end").isNull() | (F.col("effective_date_end") >= nxt)),
                      F.date_sub(nxt, 1)).otherwise(F.col("effective_date_end"))
     return d.withColumn("effective_date_end", clipped)
+
+
+def enrich_with_drugs(df: DataFrame, drugs: DataFrame, columns: tuple[str, ...] = ("brand_family", "manufacturer"),
+                      suffix: str = "") -> DataFrame:
+    """Adds drug attributes (latest version) by NDC; unknown NDCs stay, with nulls."""
+    d = latest_drugs(drugs).select("ndc11", *[F.col(c).alias(c + suffix) for c in columns])
+    return df.join(d, "ndc11", "left")

@@ -111,4 +111,6 @@ JOBS = {
     "quality_scorecard": quality.quality_scorecard,
     "queue_diagnostics": quality.queue_diagnostics,
     "detection_by_type": evaluation.detection_by_type,
+    "signal_flags": scoring.signal_flags,
+    "score_histogram": scoring.score_histogram,
 }
