@@ -217,8 +217,9 @@ def inject_dispute_spike(invoices, labels, contracts, drugs, dispute_fraction: f
     inv = _as_double(invoices)
     brands = latest_drugs(drugs).select("ndc11", "brand_family")
     lines = inv.join(brands, "ndc11", "left").withColumn("_g", F.struct("manufacturer", "brand_family", "invoice_quarter"))
-    groups = lines.where(F.col("actual_rebate") > 0).select("_g")
-    chosen = draw(groups, ["_g"], count, seed, "dispute_spike").checkpoint()
+    groups = lines.where(F.col("actual_rebate") > 0).select("manufacturer", "brand_family", "invoice_quarter")
+    chosen = (draw(groups, ["manufacturer", "brand_family", "invoice_quarter"], count, seed, "dispute_spike")
+              .select(F.struct("manufacturer", "brand_family", "invoice_quarter").alias("_g"), "_i").checkpoint())
     marked = _mark(lines, chosen, ["_g"]).withColumn("_hit", F.col("_hit") & F.col("actual_rebate").isNotNull())
     f = float(dispute_fraction)
     new_lines = marked.withColumns({
