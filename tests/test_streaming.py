@@ -29,3 +29,35 @@ def test_ingest_equals_batch_and_survives_restart(spark, sf_small, tmp_path):
     batch = first_arrival(rx).select(*hist.columns)
     assert hist.count() == batch.count()
     assert hist.exceptAll(batch).count() == 0 and batch.exceptAll(hist).count() == 0
+
+
+def test_utilization_stream_equals_batch_and_keeps_late_rows(spark, sf_small, tmp_path):
+    rx = Tables(spark, sf_small).rx_claims
+    tagged = rx.withColumn("_m", F.date_format("arrival_ts", "yyyy-MM"))
+    months = sorted(r[0] for r in tagged.select("_m").distinct().collect())
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    for m in months:
+        _land(tagged.where(F.col("_m") == m).drop("_m"), f"{landing}/{m}")
+    got = stream.stream_utilization(spark, f"{landing}/*", f"{out}/history", f"{out}/util", f"{out}/ckpt",
+                                    max_files_per_batch=3)
+    want = stream.utilization(first_arrival(rx))
+
+    def r(df):
+        return df.select("ndc11", "client_id", "quarter", "claims", F.round("quantity", 6).alias("q"), "days_supply",
+                         F.round("gross", 6).alias("g"), "last_arrival")
+    assert r(got).exceptAll(r(want)).count() == 0 and r(want).exceptAll(r(got)).count() == 0
+
+
+def test_refresh_publishes_a_queue_per_batch(spark, sf_small, tmp_path):
+    from rebatescope.streaming.refresh import refresh_audit_queue
+    t = Tables(spark, sf_small)
+    tagged = t.rx_claims.withColumn("_m", F.date_format("arrival_ts", "yyyy"))
+    years = sorted(r[0] for r in tagged.select("_m").distinct().collect())
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    for y in years:
+        _land(tagged.where(F.col("_m") == y).drop("_m"), f"{landing}/{y}")
+    queue = refresh_audit_queue(spark, f"{landing}/*", out, t.drugs, t.formulary, t.rebate_contracts,
+                                t.rebate_invoices, k=10, max_files_per_batch=1)
+    assert 0 < queue.count() <= 10
+    runs = spark.read.parquet(f"{out}/queues").select("run_id").distinct().count()
+    assert runs == len(years)
