@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from rebatescope.sources.workspace import stage
+
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -29,8 +31,8 @@ def ranked_within_groups(df: DataFrame, keys: list[str], value: str) -> DataFram
     base = df.where(F.col(value).isNotNull())
     # range bounds come from a sample; storing the partition ids once keeps every later
     # step (local numbering, per-partition counts) on the same assignment
-    parts = (base.repartitionByRange(_partitions(df), *[F.col(k) for k in keys], F.col(value))
-             .withColumn("_pid", F.spark_partition_id()).checkpoint())
+    parts = stage(base.repartitionByRange(_partitions(df), *[F.col(k) for k in keys], F.col(value))
+                  .withColumn("_pid", F.spark_partition_id()), "ranks")
     local = Window.partitionBy("_pid", *keys).orderBy(value)
     parts = parts.withColumn("_local", F.row_number().over(local) - 1)
     counts = parts.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_c"))
@@ -102,8 +104,8 @@ def running_totals(df: DataFrame, order: list, sums: list[str]) -> DataFrame:
     the offsets. No task holds more than one range partition.
     """
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    parts = (df.repartitionByRange(_partitions(df), *order_cols).withColumn("_pid", F.spark_partition_id())
-             .checkpoint())
+    parts = stage(df.repartitionByRange(_partitions(df), *order_cols).withColumn("_pid", F.spark_partition_id()),
+                  "ranks")
     local = Window.partitionBy("_pid").orderBy(*order_cols)
     running = Window.partitionBy("_pid").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
     parts = parts.withColumn("_lrank", F.row_number().over(local))

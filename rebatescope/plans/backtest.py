@@ -16,7 +16,7 @@ from rebatescope.operators.reports import top_volume_pairs as volume_pool
 from rebatescope.operators.stats import running_totals
 from rebatescope.sources.domain import write_domain_tables
 from rebatescope.sources.tables import Tables
-from rebatescope.sources.workspace import run_dir
+from rebatescope.sources.workspace import run_dir, stage
 
 
 def inject_missing_rebate(spark: SparkSession, tables_dir: str, count: int = 5, seed: int = 42) -> DataFrame:
@@ -102,7 +102,7 @@ def inject_scenarios(invoices, labels, contracts, drugs, claims, scenarios=DEFAU
             r = ops.inject_missing_true_up(invoices, labels, contracts, count=count, seed=s)
         else:
             raise ValueError(f"unknown defect type {kind!r}")
-        invoices, labels, contracts = r.invoices.checkpoint(), r.labels.checkpoint(), r.contracts
+        invoices, labels, contracts = stage(r.invoices, "planted_invoices"), stage(r.labels, "planted_labels"), r.contracts
     return invoices, labels, contracts
 
 
@@ -127,7 +127,7 @@ def build_backtest_set(spark: SparkSession, tables_dir: str, scenarios=DEFAULT_S
     the write).
     """
     t = Tables(spark, tables_dir)
-    invoices = invoices_from_claims(t.rx_claims, t.drugs, t.rebate_contracts, seed=seed).checkpoint()
+    invoices = stage(invoices_from_claims(t.rx_claims, t.drugs, t.rebate_contracts, seed=seed), "priced_invoices")
     labels = t.anomaly_labels.limit(0)
     invoices, labels, contracts = inject_scenarios(invoices, labels, t.rebate_contracts, t.drugs, t.rx_claims,
                                                    scenarios, seed)

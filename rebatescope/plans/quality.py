@@ -11,7 +11,7 @@ from rebatescope.operators.diagnostics import quality_scorecard as card
 from rebatescope.operators.diagnostics import queue_diagnostics as diag
 from rebatescope.sources.sinks import write_partitioned
 from rebatescope.sources.tables import Tables
-from rebatescope.sources.workspace import run_dir
+from rebatescope.sources.workspace import run_dir, stage
 from rebatescope.functions.quarters import quarter_of
 
 
@@ -119,7 +119,7 @@ def claim_quality_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly data-quality scorecard with stop-modelling gates and alerts."""
     t = Tables(spark, tables_dir)
-    f = flags(t.rx_claims, t.drugs, t.formulary, t.rebate_contracts, t.enrollment).checkpoint()
+    f = stage(flags(t.rx_claims, t.drugs, t.formulary, t.rebate_contracts, t.enrollment), "claim_flags")
     return card(f, t.rebate_invoices, t.rebate_payments, t.rebate_contracts, t.rx_claims)
 
 

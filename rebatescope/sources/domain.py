@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebatescope.functions.quarters import quarter_of
@@ -18,25 +18,28 @@ def write_domain_tables(spark: SparkSession, tables: dict[str, DataFrame], out_d
     """Overwrites one folder per table and returns (table_name, row_count, labelled_impact).
 
     Claims are partitioned by fill quarter and invoices by invoice quarter,
-    each sorted within files; the other tables are written as they are. Row
-    counts and the labelled impact are observed while writing, so the data
-    is read once.
+    range-partitioned on the sort order so a large quarter spreads over several
+    files; the other tables are written as they are. Counts and the labelled
+    impact are read back from the written files (row counts come from Parquet
+    footers), so the manifest describes what is on disk.
     """
-    manifest = []
+    parts = []
     for name, df in tables.items():
-        metrics = [F.count(F.lit(1)).alias("rows")]
-        if name == "anomaly_labels":
-            metrics.append(F.sum("estimated_impact").alias("impact"))
-        obs = Observation(f"write_{name}")
         part, sort = LAYOUT.get(name, (None, None))
-        out = df.observe(obs, *metrics)
-        if name == "rx_claims":
-            out = out.withColumn("fill_quarter", quarter_of("fill_date"))
-        writer_df = out.repartition(part).sortWithinPartitions(*sort) if part else out
-        writer = writer_df.write.mode("overwrite")
+        out = df.withColumn("fill_quarter", quarter_of("fill_date")) if name == "rx_claims" else df
+        if part:
+            n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            out = out.repartitionByRange(n, part, *sort).sortWithinPartitions(*sort)
+        writer = out.write.mode("overwrite")
         if part:
             writer = writer.partitionBy(part)
-        writer.parquet(f"{out_dir.rstrip('/')}/{name}")
-        got = obs.get
-        manifest.append((name, int(got["rows"]), float(got["impact"]) if got.get("impact") is not None else None))
-    return spark.createDataFrame(manifest, "table_name string, row_count bigint, labelled_impact double")
+        path = f"{out_dir.rstrip('/')}/{name}"
+        writer.parquet(path)
+        back = spark.read.parquet(path)
+        impact = F.sum("estimated_impact").cast("double") if name == "anomaly_labels" else F.lit(None).cast("double")
+        parts.append(back.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
+                              impact.alias("labelled_impact")))
+    manifest = parts[0]
+    for p in parts[1:]:
+        manifest = manifest.unionByName(p)
+    return manifest

@@ -32,3 +32,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A new folder for one run of a job: ``<shared>/<purpose>/<run id>``."""
     return f"{shared_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def stage(df, purpose: str = "stage"):
+    """Materialises ``df`` in the checkpoint folder and returns it with its lineage cut.
+
+    An eager checkpoint writes the partitions in one job, so the plan runs
+    once; later steps and retries after a lost executor read the stored
+    files instead of recomputing the plan. ``purpose`` names the step for readers.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

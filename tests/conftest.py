@@ -20,6 +20,7 @@ def spark():
     session = (SparkSession.builder.master("local[4]")
                .appName("rebatescope-tests")
                .config("spark.ui.enabled", "false")
+               .config("spark.driver.memory", "6g")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
