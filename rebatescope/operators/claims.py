@@ -8,7 +8,6 @@ from pyspark.sql.window import Window
 
 from rebatescope.functions.keys import channel_key, client_key
 from rebatescope.functions.quarters import quarter_of
-from rebatescope.operators.common import keep_first
 from rebatescope.sources.workspace import shared_dir
 
 
