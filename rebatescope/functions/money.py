@@ -23,10 +23,14 @@ def safe_div(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), F.nullif(den.cast("double"), F.lit(0.0)))
 
 
-def exact_product(*factors: Column) -> Column:
-    """Product of doubles computed in decimal arithmetic, so half-cent cases round consistently."""
+def exact_product(*factors: Column, scale: int = 5) -> Column:
+    """Product of doubles in exact decimal arithmetic (each factor taken to ``scale`` places).
+
+    The widths are chosen so that up to three factors multiply without any
+    intermediate rounding, so half-cent cases round the same way everywhere.
+    """
     out = None
     for f in factors:
-        d = f.cast("decimal(20,8)")
-        out = d if out is None else (out * d).cast("decimal(38,8)")
+        d = f.cast(f"decimal({11 + scale},{scale})")
+        out = d if out is None else out * d
     return out
