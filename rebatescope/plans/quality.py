@@ -127,3 +127,9 @@ def queue_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ground-truth-free checks of the audit queue."""
     t = Tables(spark, tables_dir)
     return diag(t.case_outcomes, t.rebate_invoices)
+
+
+def dataset_check_offenders(spark: SparkSession, tables_dir: str, check: str) -> DataFrame:
+    """The rows behind one dataset check of ``validate_rebate_dataset``, for analysts who ask for them."""
+    t = Tables(spark, tables_dir)
+    return ops.check_offenders(t.rx_claims, t.drugs, t.rebate_invoices, check)

@@ -160,3 +160,10 @@ def test_top_n_per_group_handles_ties_and_hot_groups(spark):
     out = top_n_per_group(df, ["g"], [F.col("v").desc(), F.col("id")], 3).collect()
     got = sorted((r.g, r.rank, r.id) for r in out)
     assert got == [("cold", 1, "x"), ("hot", 1, "c0009"), ("hot", 2, "c0019"), ("hot", 3, "c0029")]
+
+
+def test_offending_rows_match_the_failed_counts(spark, odd_dir):
+    from rebatescope.plans.quality import dataset_check_offenders, validate_rebate_dataset
+    checks = {r.check: r for r in validate_rebate_dataset(spark, odd_dir).collect()}
+    for name in ["claim_null_keys", "future_claims", "utilization_reconciles", "claim_ndc_in_drugs"]:
+        assert dataset_check_offenders(spark, odd_dir, name).count() == checks[name].n_failed
