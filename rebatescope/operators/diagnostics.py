@@ -48,10 +48,15 @@ def claim_quality_flags(claims, drugs, formulary, contracts, enrollment, as_of:
     cb = c.join(d, "ndc11", "left").select("claim_id", "client_id", "fill_date", brand_key("_brand").alias("_bk"))
     k = contracts.select(brand_key("brand_family").alias("_kb"), F.col("client_id").alias("_kc"), "contract_id",
                          F.col("effective_date_start").alias("_ks"), F.col("effective_date_end").alias("_ke"))
-    kmatch = (cb.join(k, (F.col("_bk") == F.col("_kb")) & ((F.col("client_id") == F.col("_kc")) | (F.col("_kc") == ""))
-                      & in_force("_ks", "_ke", "fill_date"))
-              .groupBy("claim_id").agg(F.count_distinct(F.when(F.col("_kc") != "", F.col("contract_id"))).alias("_own"),
-                                       F.count(F.lit(1)).alias("_any")))
+    dated = in_force("_ks", "_ke", "fill_date")
+    own_m = cb.join(k.where(F.col("_kc") != ""), (F.col("_bk") == F.col("_kb")) & (F.col("client_id") == F.col("_kc")) & dated)
+    all_m = cb.join(k.where(F.col("_kc") == ""), (F.col("_bk") == F.col("_kb")) & dated)
+    own_agg = own_m.groupBy("claim_id").agg(F.count_distinct("contract_id").alias("_own"),
+                                            F.count(F.lit(1)).alias("_own_rows"))
+    all_agg = all_m.groupBy("claim_id").agg(F.count(F.lit(1)).alias("_all_rows"))
+    kmatch = own_agg.join(all_agg, "claim_id", "full_outer").select(
+        "claim_id", F.coalesce("_own", F.lit(0)).alias("_own"),
+        (F.coalesce("_own_rows", F.lit(0)) + F.coalesce("_all_rows", F.lit(0))).alias("_any"))
     med = group_quantiles(c.where(F.col("quantity") > 0), ["ndc11"], "quantity", {"_med_q": 0.5}).drop("n")
     ids = claims.select(F.col("claim_id").alias("_orig")).distinct()
     enrolled = (c.select("claim_id", "member_id", "client_id", "fill_date")

@@ -94,28 +94,38 @@ def _attach_formulary_and_contract(c: DataFrame, formulary: DataFrame, contracts
                          F.struct("tier", "preferred_flag", "effective_date_start", "effective_date_end").alias("_f"))
     fcond = ((F.col("client_id") == F.col("_f_client")) & (F.col("ndc11") == F.col("_f_ndc"))
              & in_force("_f.effective_date_start", "_f.effective_date_end", "fill_date"))
-    k = contracts.select(brand_key("brand_family").alias("_k_brand"), F.col("client_id").alias("_k_client"),
-                         F.struct("contract_id", "contract_seq", "rebate_basis", "rebate_rate", "minimum_guarantee",
-                                  "channel_exclusions", "lob_exclusions", "requires_preferred", "nonpreferred_rate",
-                                  "effective_date_start", "effective_date_end").alias("_k"))
-    client_match = F.col("client_id") == F.col("_k_client")
+    terms = ["contract_id", "contract_seq", "rebate_basis", "rebate_rate", "minimum_guarantee", "channel_exclusions",
+             "lob_exclusions", "requires_preferred", "nonpreferred_rate", "effective_date_start", "effective_date_end"]
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select(brand_key("brand_family").alias(f"{name}_brand"), F.col("client_id").alias(f"{name}_client"),
+                         F.struct(*terms).alias(name))
+    # own-client and all-client contracts are matched by two equi-joins (no OR in a join condition)
+    own_side = side(contracts.where(F.col("client_id") != "") if all_client_fallback else contracts, "_ko")
+    own_cond = ((brand_key("brand_family") == F.col("_ko_brand")) & (F.col("client_id") == F.col("_ko_client"))
+                & in_force("_ko.effective_date_start", "_ko.effective_date_end", "fill_date"))
+    j = c.join(f, fcond, "left").join(own_side, own_cond, "left")
     if all_client_fallback:
-        client_match = client_match | (F.col("_k_client") == "")
-    kcond = ((brand_key("brand_family") == F.col("_k_brand")) & client_match
-             & in_force("_k.effective_date_start", "_k.effective_date_end", "fill_date"))
-    j = c.join(f, fcond, "left").join(k, kcond, "left")
-    own = F.col("_k_client") != ""
+        any_side = side(contracts.where(F.col("client_id") == ""), "_ka")
+        any_cond = ((brand_key("brand_family") == F.col("_ka_brand"))
+                    & in_force("_ka.effective_date_start", "_ka.effective_date_end", "fill_date"))
+        j = j.join(any_side, any_cond, "left")
+    else:
+        j = j.withColumn("_ka", F.lit(None).cast(own_side.schema["_ko"].dataType))
     base_cols = [x for x in c.columns if x != "claim_id"]
+
+    def first_by_seq(col: str) -> F.Column:
+        return F.min_by(col, F.struct(F.col(f"{col}.contract_seq"), F.col(f"{col}.contract_id")))
     agg = j.groupBy("claim_id").agg(
         F.first(F.struct(*base_cols)).alias("_c"),
         F.max_by("_f", F.struct(F.col("_f.effective_date_start"), F.negative(F.col("_f.tier")))).alias("_f"),
-        F.min_by("_k", F.struct(F.when(own, 0).otherwise(1), F.col("_k.contract_seq"), F.col("_k.contract_id"))).alias("_k"),
-        F.size(F.collect_set(F.when(own, F.col("_k.contract_id")))).alias("_own"),
-        F.size(F.collect_set(F.when(~own, F.col("_k.contract_id")))).alias("_any"))
-    matches = F.when(F.col("_own") > 0, F.col("_own")).otherwise(F.col("_any")) if all_client_fallback else F.col("_own")
+        first_by_seq("_ko").alias("_ko"), first_by_seq("_ka").alias("_ka"),
+        F.size(F.collect_set(F.col("_ko.contract_id"))).alias("_own"),
+        F.size(F.collect_set(F.col("_ka.contract_id"))).alias("_any"))
+    matches = F.when(F.col("_own") > 0, F.col("_own")).otherwise(F.col("_any"))
     return agg.select("claim_id", "_c.*", F.col("_f.tier").alias("tier"), F.col("_f.preferred_flag").alias("preferred_flag"),
-                      F.col("_f.effective_date_start").alias("formulary_start"), "_k",
-                      matches.cast("int").alias("contract_matches"))
+                      F.col("_f.effective_date_start").alias("formulary_start"),
+                      F.coalesce(F.col("_ko"), F.col("_ka")).alias("_k"), matches.cast("int").alias("contract_matches"))
 
 
 def price_paid_claims(claims: DataFrame, drugs: DataFrame, formulary: DataFrame, contracts: DataFrame,
