@@ -137,8 +137,8 @@ def build_backtest_set(spark: SparkSession, tables_dir: str, scenarios=DEFAULT_S
     manifest = manifest.select("table_name", F.lit("written").alias("kind"), F.col("row_count").alias("value"),
                                "labelled_impact", F.lit(None).cast("boolean").alias("passed"))
     if validate:
-        checks = validate_rebate_dataset(t.rx_claims, t.drugs, spark.read.parquet(f"{out}/rebate_invoices"),
-                                         spark.read.parquet(f"{out}/anomaly_labels"))
+        written = Tables(spark, out)
+        checks = validate_rebate_dataset(t.rx_claims, t.drugs, written.rebate_invoices, written.anomaly_labels)
         checks.write.mode("overwrite").parquet(f"{out}/checks")
         manifest = manifest.unionByName(spark.read.parquet(f"{out}/checks").select(
             F.col("check").alias("table_name"), F.lit("check").alias("kind"), F.col("n_failed").alias("value"),

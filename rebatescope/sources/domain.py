@@ -33,7 +33,8 @@ def write_domain_tables(spark: SparkSession, tables: dict[str, DataFrame], out_d
         writer = out.write.mode("overwrite")
         if part:
             writer = writer.partitionBy(part)
-        path = f"{out_dir.rstrip('/')}/{name}"
+        # named like the input tables, so the folder reads back as a table set
+        path = f"{out_dir.rstrip('/')}/{name}.parquet"
         writer.parquet(path)
         back = spark.read.parquet(path)
         impact = F.sum("estimated_impact").cast("double") if name == "anomaly_labels" else F.lit(None).cast("double")

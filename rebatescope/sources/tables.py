@@ -74,8 +74,14 @@ TABLE_NAMES = tuple(SCHEMAS)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Reads ``<tables_dir>/<name>.parquet`` under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """Reads ``<tables_dir>/<name>.parquet`` (a file or a partitioned folder) under its declared schema.
+
+    Partition columns a writer added (such as a fill quarter) are dropped, so
+    every reader sees exactly the declared columns.
+    """
+    schema = SCHEMAS[name]
+    df = spark.read.schema(schema).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return df.select(*schema.fieldNames())
 
 
 class Tables:

@@ -35,3 +35,13 @@ def test_domain_tables_manifest_counts_rows(spark, sf_small, tmp_path):
     assert m["rx_claims"].row_count == t.rx_claims.count()
     assert m["rebate_invoices"].row_count == t.rebate_invoices.count()
     assert m["drugs"].labelled_impact is None and m["anomaly_labels"].labelled_impact is not None
+
+
+def test_written_tables_read_back_as_a_table_set(spark, odd_dir, tmp_path):
+    out = str(tmp_path / "tables")
+    io.write_domain_tables(spark, odd_dir, out_dir=out)
+    src, back = Tables(spark, odd_dir), Tables(spark, out)
+    for name in ["rx_claims", "rebate_invoices", "anomaly_labels", "rebate_contracts"]:
+        a, b = getattr(src, name), getattr(back, name)
+        assert b.columns == a.columns
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
