@@ -54,3 +54,42 @@ def test_expected_rebate_by_basis_and_repeatable_noise(spark):
         assert r.paid_rebate == r.actual_rebate and r.disputed_rebate == 0
     again = {r.ndc11: r.actual_rebate for r in price_invoices(rx.repartition(3), drugs, contracts, seed=7).collect()}
     assert again == {k: r.actual_rebate for k, r in out.items()}
+
+
+def test_paid_claim_pricing_counts_overlaps_and_keeps_one_row(spark):
+    from rebatescope.operators.pricing import price_paid_claims
+    rx = _df(spark, "rx_claims", [
+        {"claim_id": "A", "group_id": "g1 ", "ndc11": "10000000001", "fill_date": D(2024, 6, 1),
+         "arrival_ts": TS(2024, 6, 2), "days_supply": 60, "quantity": 4.0, "gross_drug_cost": 50.0, "claim_status": "paid"},
+        {"claim_id": "B", "group_id": "G1", "ndc11": "10000000001", "fill_date": D(2023, 6, 1),
+         "arrival_ts": TS(2023, 6, 2), "days_supply": 30, "quantity": 1.0, "gross_drug_cost": 5.0, "claim_status": "paid"},
+        {"claim_id": "R", "group_id": "G1", "ndc11": "10000000001", "fill_date": D(2024, 6, 1),
+         "arrival_ts": TS(2024, 6, 2), "days_supply": 30, "quantity": 1.0, "gross_drug_cost": 5.0, "claim_status": "reversed"},
+    ])
+    drugs = _df(spark, "drugs", [
+        {"ndc11": "10000000001", "brand_family": "Old", "manufacturer": "M1", "gpi_class": "01", "specialty_flag": False,
+         "package_size": 30.0, "effective_date_start": D(2020, 1, 1), "effective_date_end": D(2024, 12, 31),
+         "launch_date": D(2020, 1, 1)},
+        # a newer version that overlaps the old one from 2024-01-01: it wins where both are in force
+        {"ndc11": "10000000001", "brand_family": "New", "manufacturer": "M2", "gpi_class": "01", "specialty_flag": False,
+         "package_size": 30.0, "effective_date_start": D(2024, 1, 1), "launch_date": D(2020, 1, 1)}])
+    base = {"manufacturer": "M2", "client_id": "G1", "channel_exclusions": [], "lob_exclusions": [],
+            "requires_preferred": False, "rebate_basis": "PER_30_DAY_SCRIPT"}
+    contracts = _df(spark, "rebate_contracts", [
+        dict(base, contract_id=5, contract_seq=2, brand_family="NEW", effective_date_start=D(2024, 1, 1), rebate_rate=1.0),
+        dict(base, contract_id=6, contract_seq=1, brand_family="new ", effective_date_start=D(2024, 1, 1), rebate_rate=2.0),
+        dict(base, contract_id=7, contract_seq=1, brand_family="New", effective_date_start=D(2025, 1, 1), rebate_rate=9.0),
+    ])
+    formulary = _df(spark, "formulary", [
+        {"client_id": "G1", "ndc11": "10000000001", "tier": 2, "preferred_flag": True, "pa_required": False,
+         "st_required": False, "ql_required": False, "effective_date_start": D(2024, 1, 1)},
+        {"client_id": "G1", "ndc11": "10000000001", "tier": 2, "preferred_flag": True, "pa_required": False,
+         "st_required": False, "ql_required": False, "effective_date_start": D(2024, 1, 1)}])
+    out = {r.claim_id: r for r in price_paid_claims(rx, drugs, formulary, contracts).collect()}
+    assert set(out) == {"A", "B"}
+    a = out["A"]
+    assert (a.brand_family, a.manufacturer, a.client_id, a.quarter) == ("New", "M2", "G1", "2024-Q2")
+    assert a.contract_id == 6 and a.contract_matches == 2 and a.expected_rebate == Decimal("4.00")
+    assert a.tier == 2 and a.preferred_flag
+    b = out["B"]
+    assert b.brand_family == "Old" and b.contract_id is None and b.contract_matches == 0 and b.expected_rebate is None
