@@ -49,3 +49,13 @@ def probe(rows: DataFrame, words: DataFrame, slots: int) -> DataFrame:
         rows = rows.join(side, F.expr(f"_at{i} div 64 = _word{i}"), "left")
     hit = " and ".join(f"coalesce(shiftright(_bits{i}, cast(_at{i} % 64 as int)) & 1, 0) = 1" for i in ("1", "2"))
     return rows.withColumn("maybe", F.expr(hit)).drop("_at1", "_at2", "_word1", "_word2", "_bits1", "_bits2")
+
+
+def without(table: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
+    """The rows of ``table`` whose id is not in the column ``id`` of ``ids``; only rows that may match are shuffled."""
+    key = F.xxhash64("id").alias("key")
+    slots = slots_for(ids.count())
+    rows = table.select(F.struct("*").alias("row"), F.col(id_col).alias("id"))
+    rows = probe(rows.select("*", key), build(ids.select(key), slots), slots)
+    checked = rows.where("maybe").join(ids.select("id"), "id", "left_anti")
+    return rows.where(~F.col("maybe")).select("row").unionByName(checked.select("row")).select("row.*")
