@@ -2,7 +2,7 @@
 
 A passage counts as repeated if ``LENGTH`` bytes starting at a position also
 start anywhere else in the corpus. Every such stretch is described by its
-anchor, the 32 bytes in it with the smallest hash: equal stretches have equal
+anchor, the 64 bytes in it with the smallest hash: equal stretches have equal
 anchors. Neighbouring stretches with the same anchor make up a *piece*.
 
 1. One pass cuts all texts into pieces; only hashes move.
@@ -36,10 +36,10 @@ from rebatescope.llm.rolling import blocks, running_sums, stretch_hashes
 from rebatescope.sources.workspace import store
 
 LENGTH = 200
-ANCHOR = 32
-#: Pieces per task that puts them in suffix order, and the number per anchor from which an anchor is split.
-TASK_PIECES = 8000
-SPLIT_FROM = 2000
+ANCHOR = 64
+#: Pieces per task that puts them in suffix order, and the number per anchor (some 5 MB of text) from which an anchor is split.
+TASK_PIECES = 4000
+SPLIT_FROM = 20_000
 
 PIECES = "anchor bigint, piece bigint, doc bigint, start bigint, n int"
 
@@ -96,7 +96,7 @@ def all_pieces(rows: DataFrame) -> DataFrame:
 def suffix_matches(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """Whether the LENGTH bytes from each position equal those from another of the positions.
 
-    Ranks of 8-byte stretches are combined into ranks of twice the length until they cover LENGTH bytes. In suffix
+    Ranks of 8-byte stretches are combined into ranks of longer ones until they cover LENGTH bytes. In suffix
     order, positions that agree so far stand together, by position: the nearest smaller one before and the nearest
     larger one after are each position's best earlier and later match.
     """
@@ -106,10 +106,13 @@ def suffix_matches(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
         ranks = ranks << np.uint64(8) | padded[i:i + len(data)]
     ranks, span = np.unique(ranks, return_inverse=True)[1].astype(np.int64), 8
     while span < LENGTH:
-        step = min(span, LENGTH - span)
-        later = np.append(ranks[step:], np.full(step, -1))
-        ranks = np.unique(ranks << 32 | (later + 1), return_inverse=True)[1].astype(np.int64)
-        span += step
+        # As many ranks as fit into 63 bits are joined at once; the last one may overlap its neighbour.
+        bits = int(ranks.max() + 1).bit_length()
+        joined = ranks
+        for part in range(1, 63 // bits):
+            step = min(part * span, LENGTH - span)
+            joined = joined << bits | np.append(ranks[step:] + 1, np.zeros(step, np.int64))
+        ranks, span = np.unique(joined, return_inverse=True)[1].astype(np.int64), min(span * (63 // bits), LENGTH)
     ranks = ranks[positions]
     order = np.lexsort((positions, ranks))
     same = ranks[order][1:] == ranks[order][:-1]
@@ -153,9 +156,9 @@ def _edge_repeats(rows: DataFrame, edges: DataFrame) -> DataFrame:
 
     def copied(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for text, doc, pieces in zip(_encoded(batch["text"]), batch["doc"], batch["pieces"]):
-                yield pd.DataFrame([(p["anchor"], doc, p["start"], p["n"], p["crowded"], text[p["start"]:p["start"] + p["n"] + LENGTH - 1])
-                                    for p in pieces], columns=["anchor", "doc", "start", "n", "crowded", "bytes"])
+            rows = [(p["anchor"], doc, p["start"], p["n"], p["crowded"], text[p["start"]:p["start"] + p["n"] + LENGTH - 1])
+                    for text, doc, pieces in zip(_encoded(batch["text"]), batch["doc"], batch["pieces"]) for p in pieces]
+            yield pd.DataFrame(rows, columns=["anchor", "doc", "start", "n", "crowded", "bytes"])
 
     schema = "anchor bigint, doc bigint, start bigint, n int, crowded boolean, bytes binary"
     pieces = store(texts.where("pieces is not null").mapInPandas(copied, schema), "edge_texts")
