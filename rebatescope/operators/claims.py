@@ -8,7 +8,7 @@ from pyspark.sql.window import Window
 
 from rebatescope.functions.keys import channel_key, client_key
 from rebatescope.functions.quarters import quarter_of
-from rebatescope.sources.workspace import shared_dir
+from rebatescope.sources.workspace import stage
 
 
 def first_arrival(claims: DataFrame) -> DataFrame:
@@ -39,12 +39,32 @@ def channel_share(claims: DataFrame) -> DataFrame:
     return per.withColumn("share", F.try_divide(F.col("quantity"), F.nullif(total, F.lit(0.0))))
 
 
+def claim_roots(links: DataFrame) -> DataFrame:
+    """``claim_id, root`` for claims that replace another: the claim at the end of their chain of ``parent`` links.
+
+    Every round doubles the length of the paths followed, so a chain of n
+    links takes log2(n) rounds over the linked claims only. Claims that
+    replace each other in a loop, and those that lead there, belong to the
+    loop's smallest claim id.
+    """
+    paths = stage(links.select("claim_id", F.col("parent").alias("at"), F.col("parent").alias("least")))
+    links_left, length = paths.count(), 1
+    while True:
+        ahead = paths.select(F.col("claim_id").alias("at"), F.col("at").alias("next"), F.col("least").alias("next_least"))
+        step = paths.join(ahead, "at", "left")
+        if length > links_left or step.where(F.col("next").isNotNull()).limit(1).count() == 0:
+            # whoever can still walk on is in a loop, and has passed all of it
+            return step.select("claim_id", F.coalesce("next_least", "at").alias("root"))
+        paths = stage(step.select("claim_id", F.coalesce("next", "at").alias("at"), F.least("least", "next_least").alias("least")))
+        length *= 2
+
+
 def net_claims(claims: DataFrame) -> DataFrame:
     """Nets reversals and adjustments so each original claim appears once, in its latest state.
 
     A reversed or adjusted row belongs to the claim its ``original_claim_id``
     names, followed to the root through chains; a null or unknown original
-    makes the row its own root. The root's latest version (paid date, then
+    makes the row its own root; a loop belongs to its smallest claim id. The root's latest version (paid date, then
     arrival, then claim id) decides: reversed or pending drops the root,
     paid or adjusted keeps it with that version's values.
     """
@@ -57,20 +77,8 @@ def net_claims(claims: DataFrame) -> DataFrame:
                       F.when(F.col("claim_status").isin("reversed", "adjusted") & F.col("_id").isNotNull()
                              & (F.col("original_claim_id") != F.col("claim_id")),
                              F.col("original_claim_id")).alias("parent")))
-    # follow parents to the root; each round advances every unresolved row one
-    # link and cuts lineage, so deep chains never grow the plan
-    shared_dir(c.sparkSession)
-    parents = edges.where(F.col("parent").isNotNull()).select(
-        F.col("claim_id").alias("_child"), F.col("parent").alias("_up"))
-    roots = edges.select("claim_id", F.coalesce("parent", "claim_id").alias("root")).checkpoint()
-    for _ in range(64):
-        step = (roots.join(parents, F.col("root") == F.col("_child"), "left")
-                .select("claim_id", F.coalesce("_up", "root").alias("root"),
-                        F.col("_up").isNotNull().alias("_moved")))
-        step = step.checkpoint()
-        roots = step.select("claim_id", "root")
-        if step.where("_moved").limit(1).count() == 0:
-            break
+    roots = edges.join(claim_roots(edges.where(F.col("parent").isNotNull())), "claim_id", "left").select(
+        "claim_id", F.coalesce("root", "claim_id").alias("root"))
     rooted = c.join(roots, "claim_id")
     latest = (rooted.groupBy("root")
               .agg(F.count(F.lit(1)).cast("int").alias("versions"),

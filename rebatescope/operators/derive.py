@@ -30,6 +30,12 @@ def _pick(u: Column, choices: list[tuple[object, float]]) -> Column:
     return expr.otherwise(F.lit(choices[-1][0]))
 
 
+def _padded(number: Column, width: int) -> Column:
+    """The number with leading zeros up to ``width``; longer numbers stay whole."""
+    text = number.cast("string")
+    return F.when(F.length(text) < width, F.lpad(text, width, "0")).otherwise(text)
+
+
 def _gamma2(u1: Column, u2: Column, theta: Column | float) -> Column:
     """Gamma(2, θ) as −θ·ln(u₁u₂)."""
     t = theta if isinstance(theta, Column) else F.lit(float(theta))
@@ -59,7 +65,7 @@ def expand_claims(volumes: DataFrame, seed: int = 42, start: str = "2024-01-01",
     lo = F.col("_chunk") * CHUNK
     hi = F.least(F.col("claim_count"), lo + CHUNK) - 1
     rows = chunks.select("ndc11", "_off", "_expensive", F.explode(F.sequence(lo, hi)).alias("_j"))
-    rows = rows.withColumn("claim_id", F.concat(F.lit("C"), F.lpad((F.col("_off") + F.col("_j") + 1).cast("string"), 9, "0")))
+    rows = rows.withColumn("claim_id", F.concat(F.lit("C"), _padded(F.col("_off") + F.col("_j") + 1, 9)))
 
     def u(tag: str) -> Column:
         return key_uniform(seed, tag, "claim_id")
@@ -112,7 +118,7 @@ def derive_drugs(claims: DataFrame, seed: int = 42) -> DataFrame:
     inj = F.col("gpi_class").isin(*INJECTABLE)
     start = F.date_add(F.lit("2023-01-01").cast("date"), F.floor(u("start") * 900).cast("int"))
     return d.select(
-        "ndc11", F.concat(F.lit("Brand"), F.lpad(F.col("_b").cast("string"), 5, "0")).alias("brand_family"),
+        "ndc11", F.concat(F.lit("Brand"), _padded(F.col("_b"), 5)).alias("brand_family"),
         "manufacturer", "gpi_class", (inj | (u("specialty") < 0.15)).alias("specialty_flag"),
         F.when(inj, _pick(u("package"), [(1.0, 1 / 3), (10.0, 1 / 3), (100.0, 1 / 3)]))
          .otherwise(_pick(u("package"), [(30.0, 1 / 3), (60.0, 1 / 3), (90.0, 1 / 3)])).alias("package_size"),

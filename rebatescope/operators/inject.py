@@ -92,16 +92,17 @@ def inject_unmapped_ndc(invoices, labels, contracts, drugs, count: int = 3, seed
     brands = latest_drugs(drugs).select("ndc11", "brand_family")
     lines = inv.join(brands, "ndc11")
     key = ["manufacturer", "brand_family", "client_id"]
-    chosen = draw(lines, key, count, seed, "unmapped_ndc").checkpoint()
-    g = lines.join(F.broadcast(chosen), key)
-    med = group_quantiles(g.where(F.col("expected_rebate") > 0), key, "expected_rebate", {"_med": 0.5}).drop("n")
-    first_q = g.groupBy(*key).agg(F.min_by("invoice_quarter", F.struct(
+    chosen = draw(lines, key, count, seed, "unmapped_ndc").withColumn("_g", F.struct(*key)).checkpoint()
+    # joined on one struct, so that groups without a brand match themselves
+    g = lines.withColumn("_g", F.struct(*key)).join(F.broadcast(chosen.select("_g")), "_g")
+    med = group_quantiles(g.where(F.col("expected_rebate") > 0), ["_g"], "expected_rebate", {"_med": 0.5}).drop("n")
+    first_q = g.groupBy("_g").agg(F.min_by("invoice_quarter", F.struct(
         F.coalesce(quarter_index("invoice_quarter"), F.lit(1 << 30)), "invoice_quarter")).alias("invoice_quarter"))
     top = inv.agg(F.max(F.when(F.col("ndc11").rlike(r"\A[0-9]+\z"), F.col("ndc11").cast("decimal(20,0)"))).alias("_m"),
                   F.max("invoice_id").alias("_max_id"))
     base = F.greatest(F.coalesce(F.col("_m"), F.lit(10000000000).cast("decimal(20,0)")) + 601,
                       F.lit(10000000900).cast("decimal(20,0)"))
-    new = (chosen.join(first_q, key).join(med, key, "left").crossJoin(F.broadcast(top))
+    new = (chosen.join(first_q, "_g").join(med, "_g", "left").crossJoin(F.broadcast(top))
            .select(*key, F.lpad((base + F.col("_i")).cast("string"), 11, "0").alias("ndc11"), "invoice_quarter",
                    F.lit(1.0).alias("invoiced_utilization"), F.col("_med").alias("expected_rebate"),
                    F.lit(0.0).alias("actual_rebate"), F.col("_med").alias("estimated_impact"),

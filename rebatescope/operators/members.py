@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,30 +48,24 @@ def pmpm_metrics(enrollment: DataFrame, claims: DataFrame, invoices: DataFrame)
                     safe_div(net, F.col("member_months")).alias("net_cost_pmpm"))
 
 
-def hmac_sha256_hex(secret: str, value) -> F.Column:
-    """HMAC-SHA256 (RFC 2104) of a text column under ``secret``, as 64 hex characters.
-
-    The key pads are fixed per secret, so they are prepared once on the driver
-    and the two hash rounds run as built-in ``sha2`` expressions.
-    """
-    key = secret.encode("utf-8")
-    if len(key) > 64:
-        key = hashlib.sha256(key).digest()
-    key = key.ljust(64, b"\x00")
-    ipad = bytes(b ^ 0x36 for b in key)
-    opad = bytes(b ^ 0x5C for b in key)
-    inner = F.unhex(F.sha2(F.concat(F.lit(ipad), F.encode(value, "UTF-8")), 256))
-    return F.sha2(F.concat(F.lit(opad), inner), 256)
-
-
 def reference_token(secret: str, member_id: str) -> str:
-    """The same token computed in plain Python, for checking a lookup by hand."""
+    """The token of one member id: its HMAC-SHA256 under the secret, as 64 hex characters."""
     return hmac.new(secret.encode("utf-8"), member_id.encode("utf-8"), hashlib.sha256).hexdigest()
 
 
 def tokenize_members(claims: DataFrame, secret: str) -> tuple[DataFrame, DataFrame]:
-    """(tokenized claims, lookup): member ids replaced by keyed tokens, and the lookup to map back."""
-    token = hmac_sha256_hex(secret, F.col("member_id"))
+    """(tokenized claims, lookup): member ids replaced by keyed tokens, and the lookup to map back.
+
+    The secret reaches the tasks as a broadcast value, so that neither query
+    plans nor event logs show it.
+    """
+    shared = claims.sparkSession.sparkContext.broadcast(secret)
+
+    @F.pandas_udf("string")
+    def member_token(ids: pd.Series) -> pd.Series:
+        return ids.map(lambda i: reference_token(shared.value, i), na_action="ignore")
+
+    token = member_token("member_id")
     lookup = (claims.select("member_id").where(F.col("member_id").isNotNull()).distinct()
               .select("member_id", token.alias("member_token")))
     cols = [F.when(F.col("member_id").isNotNull(), token).alias("member_token") if c == "member_id" else F.col(c)

@@ -318,7 +318,8 @@ def contract_sanity_check(contracts: DataFrame, script_bounds=(1.0, 50.0), gross
     bad = bad.select("contract_id", F.lit("BAD_RATE").alias("issue"))
     key = ["manufacturer", "brand_family", "client_id"]
     a = contracts.select(*key, "contract_id", "effective_date_start", "effective_date_end").where(
-        F.col("effective_date_start").isNotNull())
+        # a contract that ends before it starts is in force on no day and overlaps nothing
+        F.col("effective_date_start") <= F.coalesce("effective_date_end", F.lit("9999-12-31").cast("date")))
     b = a.select(*[F.col(k).alias(f"_b_{k}") for k in key], F.col("contract_id").alias("_b_id"),
                  F.col("effective_date_start").alias("_b_s"), F.col("effective_date_end").alias("_b_e"))
     cond = ([a[k] == b[f"_b_{k}"] for k in key] + [a.contract_id != b._b_id,

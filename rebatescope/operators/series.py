@@ -182,6 +182,8 @@ def fence_outliers(invoices: DataFrame, by: list[str] | None = None, z_limit: fl
     keys = by or ["_all"]
     mom = lines.groupBy(*keys).agg(F.avg("value").alias("_m"), F.stddev_samp("value").alias("_sd"))
     q = group_quantiles(lines, keys, "value", {"_q1": 0.25, "_q3": 0.75, "_lo": pct, "_hi": 1 - pct}).drop("n")
+    if not by:  # one row each
+        mom, q = F.broadcast(mom), F.broadcast(q)
     j = lines.join(mom, keys).join(q, keys)
     iqr = F.col("_q3") - F.col("_q1")
     z_flag = F.coalesce((F.col("_sd") != 0) & (F.abs(F.col("value") - F.col("_m")) / F.col("_sd") > z_limit), F.lit(False))

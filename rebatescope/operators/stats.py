@@ -2,16 +2,13 @@
 
 Spark's exact ``percentile`` aggregate buffers every value of a group in one
 task, which fails when one group holds a large share of the rows. Here
-quantiles are found by rank instead: the values are range-partitioned by
-(group, value), each partition counts its rows per group, running offsets
-turn local row numbers into ranks within the group, and only the rows at the
-needed ranks are kept. No task ever holds more than one range partition.
+quantiles are found by rank instead: equal values are counted, the counts are
+range-partitioned by (group, value), and running sums turn them into ranks
+within the group. No task ever holds more than one range partition.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -23,27 +20,27 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def ranked_within_groups(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Adds ``_rank`` (0-based position by value within the key group) and ``_n``.
+def value_ranks(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """One row per key group and distinct value: ``_from`` (rows with smaller values), ``_count`` and the group's ``_n``.
 
-    Rows with a null value are dropped. Ties get distinct consecutive ranks.
+    Rows with a null value are dropped. Equal values are counted before they
+    are shuffled, so a value that most rows share is one row from then on.
     """
-    base = df.where(F.col(value).isNotNull())
+    counted = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_count"))
     # range bounds come from a sample; storing the partition ids once keeps every later
-    # step (local numbering, per-partition counts) on the same assignment
-    parts = stage(base.repartitionByRange(_partitions(df), *[F.col(k) for k in keys], F.col(value))
+    # step (running sums, per-partition counts) on the same assignment
+    parts = stage(counted.repartitionByRange(_partitions(df), *[F.col(k) for k in keys], F.col(value))
                   .withColumn("_pid", F.spark_partition_id()), "ranks")
-    local = Window.partitionBy("_pid", *keys).orderBy(value)
-    parts = parts.withColumn("_local", F.row_number().over(local) - 1)
-    counts = parts.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("_local", F.coalesce(F.sum("_count").over(before), F.lit(0)))
     # one row per (partition, group): at most partitions x groups rows
     by_group = Window.partitionBy(*keys).orderBy("_pid")
-    offsets = counts.select(
+    offsets = parts.groupBy("_pid", *keys).agg(F.sum("_count").alias("_c")).select(
         "_pid", *keys,
         F.coalesce(F.sum("_c").over(by_group.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
         F.sum("_c").over(Window.partitionBy(*keys)).alias("_n"))
     return (parts.join(offsets, ["_pid", *keys])
-            .withColumn("_rank", F.col("_off") + F.col("_local"))
+            .withColumn("_from", F.col("_off") + F.col("_local"))
             .drop("_pid", "_local", "_off"))
 
 
@@ -54,26 +51,19 @@ def group_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str,
     column per entry of ``probs`` (name -> probability).
     """
     # one struct key, so that null key values form their own group in every join
-    keys_in = keys
-    df = df.select(F.struct(*keys_in).alias("_g"), value)
-    keys = ["_g"]
-    ranked = ranked_within_groups(df, keys, value)
-    needed = []
-    for name, p in probs.items():
-        pos = F.lit(p) * (F.col("_n") - 1)
-        needed.append(F.struct(F.lit(name).alias("q"), F.floor(pos).alias("pos"), (pos - F.floor(pos)).alias("w"),
-                               F.lit(0).alias("side")))
-        needed.append(F.struct(F.lit(name).alias("q"), F.ceil(pos).alias("pos"), (pos - F.floor(pos)).alias("w"),
-                               F.lit(1).alias("side")))
-    groups = ranked.select(*keys, "_n").distinct()
-    wants = groups.select(*keys, "_n", F.inline(F.array(*needed)))
-    picked = ranked.join(wants.withColumnRenamed("pos", "_rank"), [*keys, "_n", "_rank"])
-    lo = F.max(F.when(F.col("side") == 0, F.col(value)))
-    hi = F.max(F.when(F.col("side") == 1, F.col(value)))
-    w = F.max("w")
-    per_q = picked.groupBy(*keys, "_n", "q").agg((lo + (hi - lo) * w).alias("v"))
-    out = per_q.groupBy(*keys, F.col("_n").alias("n")).pivot("q", list(probs)).agg(F.first("v"))
-    return out.select("_g.*", "n", *list(probs))
+    ranks = value_ranks(df.select(F.struct(*keys).alias("_g"), value), ["_g"], value)
+
+    def at(position: Column) -> Column:
+        return F.max(F.when((F.col("_from") <= position) & (position < F.col("_from") + F.col("_count")), F.col(value)))
+
+    picked = []
+    for i, p in enumerate(probs.values()):
+        position = F.lit(p) * (F.col("_n") - 1)
+        picked += [at(F.floor(position)).alias(f"_lo{i}"), at(F.ceil(position)).alias(f"_hi{i}"),
+                   F.max(position - F.floor(position)).alias(f"_w{i}")]
+    rows = ranks.groupBy("_g").agg(F.max("_n").alias("n"), *picked)
+    return rows.select("_g.*", "n", *[(F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * F.col(f"_w{i}")).alias(name)
+                                      for i, name in enumerate(probs)])
 
 
 def median_abs_deviation(df: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -86,16 +76,6 @@ def median_abs_deviation(df: DataFrame, keys: list[str], value: str) -> DataFram
     return med.join(mad.select("_g", "mad"), "_g").select("_g.*", "median", "mad")
 
 
-def frame_median(value: str | Column, window) -> Column:
-    """Median over a bounded window frame (linear interpolation)."""
-    v = F.col(value) if isinstance(value, str) else value
-    return F.percentile(v, F.lit(0.5)).over(window)
-
-
-def ceil_log2(n: int) -> int:
-    return max(1, math.ceil(math.log2(max(n, 2))))
-
-
 def running_totals(df: DataFrame, order: list, sums: list[str]) -> DataFrame:
     """Global 1-based ``_rank`` by ``order`` and inclusive running sums ``_cum_<col>``.
 

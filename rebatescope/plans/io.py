@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import secrets
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,11 +35,12 @@ def tokenize_members(spark: SparkSession, tables_dir: str, secret: str | None =
 
     The secret comes from the argument, else from the session setting
     ``spark.rebatescope.token_secret``; when neither is given a random secret
-    is drawn once and kept in that setting, so every call in the session
-    agrees. Keep the secret with the lookup's access controls.
+    is drawn once, with a warning, and kept in that setting, so every call in
+    the session agrees. Keep the secret with the lookup's access controls.
     """
     key = secret or spark.conf.get(SECRET_CONF, None)
     if not key:
+        warnings.warn(f"{SECRET_CONF} is not set: these tokens cannot be reproduced in another session", stacklevel=2)
         key = secrets.token_hex(32)
         spark.conf.set(SECRET_CONF, key)
     claims, lookup = members.tokenize_members(Tables(spark, tables_dir).rx_claims, key)

@@ -29,7 +29,7 @@ def write_domain_tables(spark: SparkSession, tables: dict[str, DataFrame], out_d
         out = df.withColumn("fill_quarter", quarter_of("fill_date")) if name == "rx_claims" else df
         if part:
             n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-            out = out.repartitionByRange(n, part, *sort).sortWithinPartitions(*sort)
+            out = out.repartitionByRange(n, part, *sort).sortWithinPartitions(part, *sort)
         writer = out.write.mode("overwrite")
         if part:
             writer = writer.partitionBy(part)

@@ -17,26 +17,30 @@ from rebatescope.functions.keys import client_key
 from rebatescope.functions.quarters import quarter_of
 from rebatescope.operators.common import keep_first
 from rebatescope.sources.tables import SCHEMAS
+from rebatescope.sources.workspace import path_exists, stage
 
 CLAIM_SCHEMA = SCHEMAS["rx_claims"]
 
 
-def _history_ids(spark: SparkSession, history_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(CLAIM_SCHEMA).parquet(history_dir).select("claim_id")
-    except Exception:  # no history written yet
-        return None
+def touched_quarters(batch: DataFrame) -> DataFrame:
+    """The fill quarters of a batch, whether or not its claims are new: a replay must redo its updates."""
+    return batch.select(quarter_of("fill_date").alias("fill_quarter")).distinct()
 
 
-def append_new_claims(batch: DataFrame, history_dir: str) -> DataFrame:
-    """Appends the batch's claims not yet in history (earliest arrival per id); returns what was appended."""
+def append_new_claims(batch: DataFrame, history_dir: str) -> None:
+    """Appends the batch's claims not yet in history, the earliest arrival of each id.
+
+    A re-sent claim keeps its fill date, so only the batch's own fill quarters
+    of the history are searched for known ids.
+    """
     spark = batch.sparkSession
-    first = keep_first(batch, ["claim_id"], ["arrival_ts"]).select(*CLAIM_SCHEMA.fieldNames())
-    known = _history_ids(spark, history_dir)
-    new = first if known is None else first.join(known, "claim_id", "left_anti")
-    new = new.withColumn("fill_quarter", quarter_of("fill_date")).checkpoint()
-    new.write.mode("append").partitionBy("fill_quarter").parquet(history_dir)
-    return new
+    new = keep_first(batch, ["claim_id"], ["arrival_ts"]).select(*CLAIM_SCHEMA.fieldNames())
+    new = new.withColumn("fill_quarter", quarter_of("fill_date"))
+    if path_exists(spark, history_dir):
+        known = spark.read.parquet(history_dir).select("claim_id", "fill_quarter")
+        known = known.join(F.broadcast(touched_quarters(batch)), "fill_quarter", "left_semi")
+        new = new.join(known.select("claim_id"), "claim_id", "left_anti")
+    stage(new).write.mode("append").partitionBy("fill_quarter").parquet(history_dir)
 
 
 def claim_stream(spark: SparkSession, source_dir: str, max_files_per_batch: int | None = None) -> DataFrame:
@@ -68,11 +72,9 @@ def utilization(history: DataFrame) -> DataFrame:
                  F.max("arrival_ts").alias("last_arrival")))
 
 
-def update_utilization(spark: SparkSession, new: DataFrame, history_dir: str, util_dir: str) -> None:
+def update_utilization(batch: DataFrame, history_dir: str, util_dir: str) -> None:
     """Recomputes only the fill quarters a batch touched, from history, and overwrites those partitions."""
-    touched = new.select(F.col("fill_quarter").alias("quarter")).distinct()
-    hist = spark.read.parquet(history_dir).join(
-        F.broadcast(touched.withColumnRenamed("quarter", "fill_quarter")), "fill_quarter", "left_semi")
+    hist = batch.sparkSession.read.parquet(history_dir).join(F.broadcast(touched_quarters(batch)), "fill_quarter", "left_semi")
     fresh = utilization(hist.drop("fill_quarter"))
     (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("quarter").parquet(util_dir))
@@ -82,8 +84,8 @@ def stream_utilization(spark: SparkSession, source_dir: str, history_dir: str, u
                        max_files_per_batch: int | None = None) -> DataFrame:
     """Keeps quarterly utilization current as claim files arrive; returns the utilization table."""
     def batch(df: DataFrame, epoch_id: int) -> None:
-        new = append_new_claims(df, history_dir)
-        update_utilization(spark, new, history_dir, util_dir)
+        append_new_claims(df, history_dir)
+        update_utilization(df, history_dir, util_dir)
 
     q = (claim_stream(spark, source_dir, max_files_per_batch).writeStream.foreachBatch(batch)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
