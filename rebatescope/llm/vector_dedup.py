@@ -116,7 +116,7 @@ def _links_of_width(rows: DataFrame, count: int, least: float) -> DataFrame:
                 row, cell, home = visits(unit_rows(batch["vector"]), centres, distance)
                 yield batch.iloc[row].assign(cell=cell.astype("int32"), home=home)
 
-    schema = rows.schema.add("cell", "int").add("home", "boolean")
+    schema = rows.select("*").schema.add("cell", "integer").add("home", "boolean")
     placed = store(rows.mapInPandas(assigned, schema), "vector_cells")
     # The same vector row has the same number in every cell, so that it never links with itself.
     placed = placed.withColumn("row", F.xxhash64("id", "vector"))
