@@ -160,21 +160,26 @@ def _between_families(lists: DataFrame, groups: DataFrame, families: DataFrame,
                  .withColumn("family", F.coalesce("component", "id")).drop("component"))
     mixed = (rows.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.min("family").alias("low"), F.max("family").alias("high"))
                  .where("low != high").select("token", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts")))
-    rows = (rows.join(mixed, "token").join(groups.select("id", "sketch"), "id")
+    held = rows.groupBy("id").agg(F.collect_list("token").alias("tokens"))
+    rows = (rows.join(mixed, "token").join(groups.select("id", "sketch"), "id").join(held, "id")
                 .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")))
     # Each block meets itself and every later one; a row carries its side of the meeting.
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    rows = rows.selectExpr("token", "least(part, other) as i", "greatest(part, other) as j", "part", "id", "size", "family", "sketch")
+    rows = rows.selectExpr("token", "least(part, other) as i", "greatest(part, other) as j", "part", "id", "size", "family", "sketch", "tokens")
 
     def met(block: pd.DataFrame) -> pd.DataFrame:
-        left, right = block[block["part"] == block["i"].iloc[0]], block[block["part"] == block["j"].iloc[0]]
-        bits, size, family = _sketches(right["sketch"]), right["size"].to_numpy(), right["family"].to_numpy()
-        found = []
-        for doc, n, own, s in zip(left["id"], left["size"], left["family"], _sketches(left["sketch"])):
-            fit = np.flatnonzero((family != own) & (100 * np.minimum(size, n) >= PERCENT * np.maximum(size, n)))
+        token, i, j = block[["token", "i", "j"]].iloc[0]
+        left, right = block[block["part"] == i], block[block["part"] == j]
+        ids, bits, size, family = right["id"].to_numpy(), _sketches(right["sketch"]), right["size"].to_numpy(), right["family"].to_numpy()
+        tokens, found = [frozenset(t) for t in right["tokens"]], []
+        for doc, n, own, s, held in zip(left["id"], left["size"], left["family"], _sketches(left["sketch"]), left["tokens"]):
+            fit = (family != own) & (100 * np.minimum(size, n) >= PERCENT * np.maximum(size, n))
+            fit = np.flatnonzero(fit & (ids > doc) if i == j else fit)
             fit = fit[_may_link(bits[fit], s, size[fit] + n)]
-            found.append(pd.DataFrame({"a": doc, "b": right["id"].to_numpy()[fit]}))
-        return pd.concat(found)
+            # A pair that shares several lists is reported by the first of them only.
+            held = frozenset(held)
+            found += [(doc, ids[k]) for k in fit if min(held & tokens[k]) == token]
+        return pd.DataFrame(found, columns=["a", "b"])
 
     return (rows.groupBy("token", "i", "j").applyInPandas(met, pairs_schema)
                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
