@@ -261,6 +261,25 @@ def net_count_verdict(per_key: DataFrame, overall_limit: int = 100) -> DataFrame
         "passed", F.abs(F.coalesce(F.col("total_diff"), F.lit(0))) < overall_limit)
 
 
+def run_report(feed: DataFrame, checks: DataFrame, per_key: DataFrame, overall_limit: int = 100) -> DataFrame:
+    """One row per metric of a run: feed counts, the net count difference, failed checks and the overall verdict.
+
+    ``feed`` is one row of feed counts, ``checks`` has a row per dataset check
+    and ``per_key`` the net count check's rows. Counts have no limit to pass.
+    """
+    failed = checks.agg(F.count_if(~F.coalesce("passed", F.lit(False))).alias("checks_failed"))
+    totals = feed.crossJoin(failed).crossJoin(net_count_verdict(per_key, overall_limit).select("total_diff"))  # one row each
+    totals = totals.withColumn("difference", F.abs(F.coalesce("total_diff", F.lit(0))))
+    verdict = F.when(F.col("difference") >= overall_limit, 1).otherwise(0) + F.when(F.col("checks_failed") > 0, 1).otherwise(0)
+    metrics = [("rows_read", F.col("rows_read"), None), ("rows_repeated", F.col("rows_repeated"), None),
+               ("claims_kept", F.col("rows_kept"), None), ("claims_quarantined", F.col("rows_quarantined"), None),
+               ("net_count_difference", F.col("difference"), overall_limit - 1), ("checks_failed", F.col("checks_failed"), 0),
+               ("verdict", verdict, 0)]
+    rows = F.array(*[F.struct(F.lit(name).alias("metric"), value.cast("bigint").alias("value"), F.lit(most).cast("bigint").alias("max_value"))
+                     for name, value, most in metrics])
+    return totals.select(F.inline(rows)).withColumn("passed", F.col("value") <= F.col("max_value"))
+
+
 def gross_cost_check(claims: DataFrame, invoices: DataFrame) -> DataFrame:
     """Invoiced gross cost against paid claims' gross cost per key present on both sides."""
     c = first_arrival(claims).where(F.col("claim_status") == "paid")

@@ -113,4 +113,12 @@ JOBS = {
     "detection_by_type": evaluation.detection_by_type,
     "signal_flags": scoring.signal_flags,
     "score_histogram": scoring.score_histogram,
+    "score_new_quarter": scoring.score_new_quarter,
+    "recovery_net_value": reports.recovery_net_value,
+    "recovery_by_pattern": reports.recovery_by_pattern,
+    "executive_summary": reports.executive_summary,
+    "audit_queue_history": reports.audit_queue_history,
+    "case_audit_trail": reports.case_audit_trail,
+    "contract_rate_drift": reports.contract_rate_drift,
+    "run_report": quality.run_report,
 }

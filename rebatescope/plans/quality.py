@@ -110,6 +110,15 @@ def claim_feed_report(spark: SparkSession, tables_dir: str, feed_dir: str) -> Da
         "rows_read", (F.col("rows_read") - F.col("_ids")).alias("rows_repeated"), "rows_kept", "rows_quarantined")
 
 
+def run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the claim feed and reports its counts and the reconciliation verdicts, stored beside the feed's history."""
+    out = run_dir(spark, "claim_feed")
+    load_claim_feed(spark, tables_dir, out_dir=out)
+    report = ops.run_report(claim_feed_report(spark, tables_dir, out), validate_rebate_dataset(spark, tables_dir),
+                            net_count_check(spark, tables_dir))
+    return write_partitioned(report, f"{out}/report")
+
+
 def claim_quality_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seventeen data-quality flags per claim."""
     t = Tables(spark, tables_dir)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rebatescope.operators import drift, history, recovery
 from rebatescope.operators import reports as ops
+from rebatescope.plans.patterns import leakage_case_union
 from rebatescope.sources.tables import Tables
 
 
@@ -43,3 +45,38 @@ def recovery_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_volume_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The top fifth of product-client pairs by positive expected rebate."""
     return ops.top_volume_pairs(Tables(spark, tables_dir).rebate_invoices)
+
+
+def recovery_net_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recovered dollars net of review and dispute cost, by manufacturer, client and quarter."""
+    t = Tables(spark, tables_dir)
+    return recovery.recovery_net_value(t.case_outcomes, t.rebate_invoices)
+
+
+def recovery_by_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which leakage patterns pay off once analysts have reviewed their cases."""
+    t = Tables(spark, tables_dir)
+    return recovery.recovery_by_pattern(t.case_outcomes, t.rebate_invoices, t.drugs, leakage_case_union(spark, tables_dir))
+
+
+def executive_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated, validated, recovered and pending dollars, leakage by cause, and its age."""
+    t = Tables(spark, tables_dir)
+    return recovery.executive_summary(t.case_outcomes, t.rebate_invoices, t.drugs, leakage_case_union(spark, tables_dir))
+
+
+def audit_queue_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each published audit queue added, kept and dropped."""
+    return history.audit_queue_history(Tables(spark, tables_dir).published_queues)
+
+
+def case_audit_trail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The complete history of every reviewed case, in order."""
+    t = Tables(spark, tables_dir)
+    return history.case_audit_trail(t.case_outcomes, t.rebate_invoices, t.rebate_payments, t.published_queues)
+
+
+def contract_rate_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contracts paid away from their agreed rate for several quarters."""
+    t = Tables(spark, tables_dir)
+    return drift.contract_rate_drift(t.rebate_invoices, t.rx_claims, t.drugs, t.rebate_contracts)

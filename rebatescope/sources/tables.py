@@ -68,6 +68,9 @@ SCHEMAS: dict[str, StructType] = {
         ("med_claim_id", S), ("member_id", S), ("client_id", S), ("service_date", D),
         ("hcpcs", S), ("ndc11", S), ("units_billed", DBL), ("billed_amount", DBL),
         ("plan_paid", DBL)),
+    "published_queues": _schema(
+        ("run_id", L), ("team_id", S), ("published_ts", TS), ("rank", I), ("invoice_id", L),
+        ("rebate_gap", DBL), ("priority_score", DBL)),
 }
 
 TABLE_NAMES = tuple(SCHEMAS)
