@@ -44,7 +44,7 @@ def odd_dir() -> str:
 
 TABLES = ["rx_claims", "drugs", "wac_prices", "hcpcs_crosswalk", "enrollment", "formulary",
           "rebate_contracts", "rebate_invoices", "rebate_payments", "case_outcomes",
-          "anomaly_labels", "medical_claims"]
+          "anomaly_labels", "medical_claims", "published_queues"]
 
 
 def _norm(v):
