@@ -31,8 +31,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebatescope.llm import bloom
+from rebatescope.llm.batches import keep_small
 from rebatescope.llm.components import connected_components
-from rebatescope.llm.shingles import in_slices, shingle_sets
+from rebatescope.llm.shingles import shingle_sets
 from rebatescope.sources.workspace import store
 
 PERCENT = 80
@@ -54,7 +55,7 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
             values, counts = np.unique(np.concatenate(held), return_counts=True)
             return pd.DataFrame({"shingle": values[counts > 1].view(np.int64), "n": counts[counts > 1]})
 
-        for batch in in_slices(batches):
+        for batch in batches:
             for shingles in shingle_sets(batch["text"].tolist()):
                 held.append(shingles)
                 size += len(shingles)
@@ -89,7 +90,7 @@ def prepared(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(rows))
 
     def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in in_slices(batches):
+        for batch in batches:
             sets = shingle_sets(batch["text"].tolist())
             yield pd.DataFrame({
                 "id": batch["id"], "size": [len(s) for s in sets], "digest": [int(s.sum(dtype=np.uint64).view(np.int64)) for s in sets],
@@ -136,7 +137,7 @@ def verified(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> D
                         bloom.build(ids, slots), slots).where("maybe and id is not null").select("id", "text")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in in_slices(batches):
+        for batch in batches:
             yield pd.DataFrame({"id": batch["id"], "shingles": [s.tobytes() for s in shingle_sets(batch["text"].tolist())]})
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -187,6 +188,7 @@ def _between_families(lists: DataFrame, groups: DataFrame, families: DataFrame,
 
 def similar_families(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``n_shingles, component_id``, the smallest id reachable by links."""
+    keep_small(docs.sparkSession)
     described = prepared(docs, id_col, text_col)
     identity = ["size", "digest", "head"]
     members = described.withColumn("head", F.xxhash64("prefix"))

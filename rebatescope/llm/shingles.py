@@ -6,16 +6,11 @@ than five words has one shingle, its whole sequence; one without words has none.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
 
 from rebatescope.llm.rolling import blocks, mixed, running_sums, stretch_hashes
 
 WORDS = 5
-#: Rows worked on together; the sets of a whole Arrow batch would take several times its memory.
-ROWS_AT_ONCE = 500
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[ord("A"):ord("Z") + 1] += 32
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
@@ -51,10 +46,3 @@ def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
     """Sorted distinct shingle hashes (uint64) of each text; null counts as empty."""
     data = [(text or "").encode("utf-8", "surrogatepass") for text in texts]
     return [s for a, b in blocks(data) for s in _block_sets(data[a:b])]
-
-
-def in_slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The same rows in smaller batches."""
-    for batch in batches:
-        for start in range(0, len(batch), ROWS_AT_ONCE):
-            yield batch.iloc[start:start + ROWS_AT_ONCE]
