@@ -132,6 +132,14 @@ def _check_rows(name: str, agg_df: DataFrame) -> DataFrame:
                          F.col("n_failed").cast("bigint").alias("n_failed"))
 
 
+def _unfolded(df: DataFrame, failed: dict[str, F.Column]) -> DataFrame:
+    """One row per check from a single pass: ``failed`` maps each check to the aggregate that counts its failures."""
+    row = df.agg(F.count(F.lit(1)).alias("_rows"), *[n.cast("bigint").alias(check) for check, n in failed.items()])
+    return row.select(F.inline(F.array(*[
+        F.struct(F.lit(check).alias("check"), (F.col(check) == 0).alias("passed"), F.col("_rows").alias("n_checked"),
+                 F.col(check).alias("n_failed")) for check in failed])))
+
+
 def claims_vs_invoice_quantity(claims: DataFrame, invoices: DataFrame) -> DataFrame:
     """Invoice lines beside the summed quantity of all claim rows with the same NDC, group id and fill quarter."""
     q = claims.groupBy("ndc11", F.col("group_id").alias("client_id"),
@@ -146,17 +154,13 @@ def validate_rebate_dataset(claims: DataFrame, drugs: DataFrame, invoices: DataF
     """The dataset checks, one result row each; label checks only when labels exist."""
     cutoff = F.lit(future_cutoff).cast("date")
     ndc = claims.select("ndc11").where(F.col("ndc11").isNotNull()).distinct()
-    orphan = ndc.join(drugs.select("ndc11").distinct(), "ndc11", "left_anti")
-    checks = [
-        _check_rows("claim_ndc_in_drugs", ndc.agg(F.count(F.lit(1)).alias("n_checked")).crossJoin(
-            orphan.agg(F.count(F.lit(1)).alias("n_failed")))),
-    ]
-    claim_stats = claims.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("claim_id").isNull() | F.col("ndc11").isNull() | F.col("group_id").isNull()).alias("null_keys"),
-        F.count_if(_true(F.col("fill_date") > cutoff)).alias("future"))
-    checks.append(_check_rows("claim_null_keys", claim_stats.select(F.col("rows").alias("n_checked"),
-                                                                   F.col("null_keys").alias("n_failed"))))
+    known = drugs.select("ndc11").distinct().withColumn("known", F.lit(True))
+    ndc_known = _check_rows("claim_ndc_in_drugs", ndc.join(known, "ndc11", "left").agg(
+        F.count(F.lit(1)).alias("n_checked"), F.count_if(F.col("known").isNull()).alias("n_failed")))
+    claim_checks = _unfolded(claims, {
+        "claim_null_keys": F.count_if(F.col("claim_id").isNull() | F.col("ndc11").isNull() | F.col("group_id").isNull()),
+        "future_claims": F.count_if(_true(F.col("fill_date") > cutoff)),
+    })
     inv_tests = {
         "invoice_null_keys": F.col("invoice_quarter").isNull() | F.col("manufacturer").isNull()
         | F.col("ndc11").isNull() | F.col("client_id").isNull(),
@@ -166,26 +170,13 @@ def validate_rebate_dataset(claims: DataFrame, drugs: DataFrame, invoices: DataF
         "disputed_over_actual": _true(F.col("disputed_rebate") > F.col("actual_rebate") + 0.01),
         "utilization_not_positive": _true(F.col("invoiced_utilization") <= 0),
     }
-    inv_stats = invoices.agg(F.count(F.lit(1)).alias("rows"),
-                             F.count_distinct(F.struct("invoice_quarter", "manufacturer", "ndc11", "client_id",
-                                                       "channel")).alias("distinct_keys"),
-                             *[F.count_if(t).alias(n) for n, t in inv_tests.items()])
-    for n in list(inv_tests)[:1]:
-        checks.append(_check_rows(n, inv_stats.select(F.col("rows").alias("n_checked"), F.col(n).alias("n_failed"))))
-    checks.append(_check_rows("invoice_duplicates", inv_stats.select(
-        F.col("rows").alias("n_checked"), (F.col("rows") - F.col("distinct_keys")).alias("n_failed"))))
-    for n in list(inv_tests)[1:]:
-        checks.append(_check_rows(n, inv_stats.select(F.col("rows").alias("n_checked"), F.col(n).alias("n_failed"))))
-    checks.append(_check_rows("future_claims", claim_stats.select(F.col("rows").alias("n_checked"),
-                                                                 F.col("future").alias("n_failed"))))
+    line_keys = F.count_distinct(F.struct("invoice_quarter", "manufacturer", "ndc11", "client_id", "channel"))
+    invoice_checks = _unfolded(invoices, {n: F.count_if(t) for n, t in inv_tests.items()}
+                               | {"invoice_duplicates": F.count(F.lit(1)) - line_keys})
     rec = claims_vs_invoice_quantity(claims, invoices).agg(F.count(F.lit(1)).alias("n_checked"),
                                                            F.count_if("_bad").alias("n_failed"))
-    checks.append(_check_rows("utilization_reconciles", rec))
-    checks.append(label_checks(invoices, labels))
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out
+    return (ndc_known.unionByName(claim_checks).unionByName(invoice_checks)
+                     .unionByName(_check_rows("utilization_reconciles", rec)).unionByName(label_checks(invoices, labels)))
 
 
 def label_checks(invoices: DataFrame, labels: DataFrame) -> DataFrame:

@@ -47,3 +47,10 @@ def test_results_do_not_depend_on_partition_count(spark, sf_small, name):
         assert_same_rows(JOBS[name](spark, sf_small), sf_small, sql)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_dataset_checks_share_their_scans(spark, sf_small):
+    """One pass for the row checks, one for claimed quantities, one more for known NDCs or planted labels."""
+    plan = _plan(JOBS["validate_rebate_dataset"](spark, sf_small))
+    assert plan.count("/rx_claims.parquet") == 3
+    assert plan.count("/rebate_invoices.parquet") == 3
