@@ -84,9 +84,9 @@ def orphan_keys(child: DataFrame, child_col: str, parent: DataFrame, parent_col:
     """Distinct child values (nulls ignored) missing from the parent: (values, orphans, first examples)."""
     values = child.select(F.col(child_col).cast("string").alias("v")).where(F.col("v").isNotNull()).distinct()
     parents = parent.select(F.col(parent_col).cast("string").alias("v")).where(F.col("v").isNotNull()).distinct()
-    orphans = values.join(parents, "v", "left_anti")
-    counts = values.agg(F.count(F.lit(1)).alias("child_values")).crossJoin(
-        orphans.agg(F.count(F.lit(1)).alias("orphans")))
+    marked = values.join(parents.withColumn("known", F.lit(True)), "v", "left")
+    counts = marked.agg(F.count(F.lit(1)).alias("child_values"), F.count_if(F.col("known").isNull()).alias("orphans"))
+    orphans = marked.where(F.col("known").isNull()).select("v")
     first = orphans.orderBy("v").limit(examples).agg(F.sort_array(F.collect_list("v")).alias("examples"))
     return counts.crossJoin(first)
 
