@@ -4,7 +4,9 @@ A page is cut at its block-level tags into flat text blocks. Each block is
 described by its word count, its link density (share of words inside links),
 the same two figures of its neighbours, and the kind of container around it:
 inside a menu, footer, advert, comment list and the like, inside the article
-element, or neither. A decision tree, trained on the labelled table below when
+element, or neither. Class, id and role words tell containers apart; where they
+may only describe the layout ("no-sidebar", or a wrapper around the whole page),
+an article or main element starts the article anyway. A decision tree, trained on the labelled table below when
 the job starts, keeps or drops each block. Pages are independent, so the work
 is one pass without a shuffle.
 
@@ -45,7 +47,15 @@ ASIDE_WORDS = frozenset(
     "popup promo promoted recommended related search share sharing sidebar signup social sponsor sponsored subscribe toolbar "
     "widget".split())
 
-INSIDE, UNKNOWN, ASIDE = 1, 0, -1
+#: Of these, the words for containers whose article elements are comments or teasers.
+TEASER_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertising comment comments disqus newsletter promo promoted recommended related sponsor "
+    "sponsored widget".split())
+#: Class names such as "has-sidebar", which say what stands beside the content.
+LAYOUT_NAME = re.compile(r"(?<![\w-])(?:no|has|with|without)[-_][\w-]*")
+
+#: Kinds of container. LAYOUT counts as ASIDE until an article element opens in it.
+INSIDE, UNKNOWN, ASIDE, LAYOUT = 1, 0, -1, -2
 
 
 class Block(NamedTuple):
@@ -55,20 +65,27 @@ class Block(NamedTuple):
     region: int
 
 
-def _region(tag: str, attrs: str, around: int) -> int:
-    """Kind of container that a tag opens, given the kind around it."""
+def _region(tag: str, attrs: str, around: int, in_article: bool) -> int:
+    """Kind of container that a tag opens, given the kind around it and whether an article element is open."""
+    if tag == "main":
+        return INSIDE
+    if tag == "article" and around != ASIDE and not in_article:
+        return INSIDE
+    if tag in ("html", "body"):
+        return around
     if around == ASIDE or tag in ASIDE_TAGS or (tag == "header" and around != INSIDE):
         return ASIDE
-    cues = re.split(r"[^a-z]+", " ".join(a or b or c for a, b, c in CUE.findall(attrs)).lower()) if attrs else ()
+    names = " ".join(a or b or c for a, b, c in CUE.findall(attrs)).lower() if attrs else ""
+    cues = re.split(r"[^a-z]+", LAYOUT_NAME.sub(" ", names)) if names else ()
     if not ASIDE_WORDS.isdisjoint(cues):
-        return ASIDE
-    return INSIDE if tag in ("article", "main") else around
+        return ASIDE if in_article or not TEASER_WORDS.isdisjoint(cues) else LAYOUT
+    return around
 
 
 def blocks(page: str) -> list[Block]:
     """The page's text blocks in order, with white space collapsed and character references decoded."""
     out: list[Block] = []
-    open_tags: list[tuple[str, int]] = []
+    open_tags: list[tuple[str, int, bool]] = []
     parts: list[str] = []
     linked = at = 0
     own, in_link = UNKNOWN, False
@@ -77,7 +94,7 @@ def blocks(page: str) -> list[Block]:
         nonlocal linked
         words = "".join(parts).split()
         if words:
-            out.append(Block(" ".join(words), len(words), min(1.0, linked / len(words)), own))
+            out.append(Block(" ".join(words), len(words), min(1.0, linked / len(words)), max(own, ASIDE)))
         parts.clear()
         linked = 0
 
@@ -99,13 +116,13 @@ def blocks(page: str) -> list[Block]:
             in_link = not token["end"]
         elif tag in BLOCKS:
             close()
-            around = open_tags[-1][1] if open_tags else UNKNOWN
+            around, in_article = open_tags[-1][1:] if open_tags else (UNKNOWN, False)
             if tag not in CONTAINERS:
-                own = around if token["end"] else _region(tag, token["attrs"], around)
+                own = around if token["end"] else _region(tag, token["attrs"], around, in_article)
                 continue
             if not token["end"]:
-                open_tags.append((tag, _region(tag, token["attrs"], around)))
-            elif any(name == tag for name, _ in open_tags):
+                open_tags.append((tag, _region(tag, token["attrs"], around, in_article), in_article or tag == "article"))
+            elif any(opened[0] == tag for opened in open_tags):
                 while open_tags.pop()[0] != tag:
                     pass
             own, in_link = open_tags[-1][1] if open_tags else UNKNOWN, False
