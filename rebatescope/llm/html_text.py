@@ -158,6 +158,24 @@ LABELLED = np.array([
 ], float)
 
 
+def neighbourhoods() -> np.ndarray:
+    """More labelled blocks: links, paragraphs and short lines, each between every two kinds of neighbours."""
+    beside = [(0, 0), (1, 1), (3, 1), (6, 0.5), (2, 0), (5, 0), (12, 0), (70, 0)]
+    own = [((1, 1), 0), ((4, 0.8), 0), ((14, 0.9), 0), ((40, 0.8), 0), ((12, 0), 1), ((20, 0.1), 1), ((33, 0), 1), ((90, 0.2), 1)]
+    rows = []
+    for before in beside:
+        for after in beside:
+            rows += [(*block, *before, *after, region, keep if region == UNKNOWN else region == INSIDE)
+                     for block, keep in own for region in (INSIDE, UNKNOWN, ASIDE)]
+            prose = [words for words, links in (before, after) if words and not links]
+            if len(prose) != 1 or prose[0] >= 12:  # a short line belongs to the prose around it, or to the links
+                rows += [(words, 0, *before, *after, UNKNOWN, bool(prose)) for words in (1, 3, 8)]
+    return np.array(rows, float)
+
+
+LABELLED = np.vstack([LABELLED, neighbourhoods()])
+
+
 def train_tree(rows: np.ndarray, labels: np.ndarray) -> tuple | float:
     """Decision tree by Gini impurity, grown until its leaves are pure: ``(feature, limit, below, above)`` or a leaf's label."""
     if len(set(labels)) == 1:
