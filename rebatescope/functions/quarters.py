@@ -39,12 +39,6 @@ def quarter_index(label: str | Column) -> Column:
     return quarter_year(label) * 4 + quarter_number(label) - 1
 
 
-def quarter_from_index(idx: str | Column) -> Column:
-    i = _col(idx)
-    return F.concat(F.floor(i / 4).cast("int").cast("string"), F.lit("-Q"),
-                    (F.pmod(i, F.lit(4)) + 1).cast("string"))
-
-
 def quarter_start(label: str | Column) -> Column:
     """First day of the quarter; null for malformed labels."""
     return F.make_date(quarter_year(label), (quarter_number(label) - 1) * 3 + 1, F.lit(1))

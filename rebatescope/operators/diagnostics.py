@@ -9,9 +9,9 @@ from rebatescope.functions.keys import brand_key, client_key, is_ndc11
 from rebatescope.functions.money import safe_div
 from rebatescope.functions.quarters import is_quarter_label, quarter_index, quarter_of
 from rebatescope.operators.claims import first_arrival
-from rebatescope.operators.common import in_force
 from rebatescope.operators.reference import latest_drugs
 from rebatescope.operators.stats import group_quantiles, top_n_per_group
+from rebatescope.operators.timelines import agreement_timeline, attach, drug_timeline, formulary_timeline, timeline
 
 CLAIM_FLAGS = ["invalid_ndc_format", "unknown_ndc", "inactive_ndc", "missing_brand", "missing_formulary",
                "missing_contract", "ambiguous_contract", "ambiguous_manufacturer", "quantity_nonpositive",
@@ -27,59 +27,36 @@ def claim_quality_flags(claims, drugs, formulary, contracts, enrollment, as_of:
                         late_days: int = 90, outlier_factor: float = 10.0) -> DataFrame:
     """Seventeen data-quality flags per claim (first arrival) and their count.
 
-    Every lookup is pre-aggregated to its key before the join (per NDC, per
-    brand, per claim) so claims are joined to small tables or to one row per key.
+    Dated tables are joined as timelines and the others by their key, so every
+    join adds at most one row to a claim and none regroups them.
     """
     c = first_arrival(claims).withColumns({"client_id": client_key("group_id"),
                                            "channel_n": F.lower(F.trim("channel"))})
     d = latest_drugs(drugs).select("ndc11", F.col("brand_family").alias("_brand"), F.lit(True).alias("_known"))
     per_brand = drugs.groupBy(brand_key("brand_family").alias("_bk")).agg(
         (F.count_distinct("manufacturer") > 1).alias("_multi_mfr"))
-    active = (c.select("claim_id", "ndc11", "fill_date")
-              .join(drugs.select(F.col("ndc11").alias("_dn"), F.col("effective_date_start").alias("_ds"),
-                                 F.col("effective_date_end").alias("_de")),
-                    (F.col("ndc11") == F.col("_dn")) & in_force("_ds", "_de", "fill_date"), "left_semi")
-              .select("claim_id", F.lit(True).alias("_active")))
-    form = (c.select("claim_id", "client_id", "ndc11", "fill_date")
-            .join(formulary.select(F.col("client_id").alias("_fc"), F.col("ndc11").alias("_fn"),
-                                   F.col("effective_date_start").alias("_fs"), F.col("effective_date_end").alias("_fe")),
-                  (F.col("client_id") == F.col("_fc")) & (F.col("ndc11") == F.col("_fn")) & in_force("_fs", "_fe", "fill_date"),
-                  "left_semi").select("claim_id", F.lit(True).alias("_on_formulary")))
-    cb = c.join(d, "ndc11", "left").select("claim_id", "client_id", "fill_date", brand_key("_brand").alias("_bk"))
-    k = contracts.select(brand_key("brand_family").alias("_kb"), F.col("client_id").alias("_kc"), "contract_id",
-                         F.col("effective_date_start").alias("_ks"), F.col("effective_date_end").alias("_ke"))
-    dated = in_force("_ks", "_ke", "fill_date")
-    own_m = cb.join(k.where(F.col("_kc") != ""), (F.col("_bk") == F.col("_kb")) & (F.col("client_id") == F.col("_kc")) & dated)
-    all_m = cb.join(k.where(F.col("_kc") == ""), (F.col("_bk") == F.col("_kb")) & dated)
-    own_agg = own_m.groupBy("claim_id").agg(F.count_distinct("contract_id").alias("_own"),
-                                            F.count(F.lit(1)).alias("_own_rows"))
-    all_agg = all_m.groupBy("claim_id").agg(F.count(F.lit(1)).alias("_all_rows"))
-    kmatch = own_agg.join(all_agg, "claim_id", "full_outer").select(
-        "claim_id", F.coalesce("_own", F.lit(0)).alias("_own"),
-        (F.coalesce("_own_rows", F.lit(0)) + F.coalesce("_all_rows", F.lit(0))).alias("_any"))
     med = group_quantiles(c.where(F.col("quantity") > 0), ["ndc11"], "quantity", {"_med_q": 0.5}).drop("n")
     ids = claims.select(F.col("claim_id").alias("_orig")).distinct()
-    enrolled = (c.select("claim_id", "member_id", "client_id", "fill_date")
-                .join(enrollment.select(F.col("member_id").alias("_em"), F.col("client_id").alias("_ec"),
-                                        F.col("start_date").alias("_es"), F.col("end_date").alias("_ee")),
-                      (F.col("member_id") == F.col("_em")) & (F.col("client_id") == F.col("_ec"))
-                      & in_force("_es", "_ee", "fill_date"), "left_semi")
-                .select("claim_id", F.lit(True).alias("_enrolled")))
-    j = (c.join(d, "ndc11", "left").join(active, "claim_id", "left").join(form, "claim_id", "left")
-         .join(kmatch, "claim_id", "left").join(med, "ndc11", "left")
-         .join(per_brand, brand_key("_brand") == F.col("_bk"), "left")
-         .join(ids, F.col("original_claim_id") == F.col("_orig"), "left")
-         .join(enrolled, "claim_id", "left"))
+    covered = timeline(enrollment, ["member_id", "client_id"], ["start_date"], ["start_date"], "start_date", "end_date")
+    agreements = agreement_timeline(contracts)
+    brand = brand_key("_brand")
+    j = (c.join(d, "ndc11", "left").join(med, "ndc11", "left").join(per_brand, brand == F.col("_bk"), "left")
+         .join(ids, F.col("original_claim_id") == F.col("_orig"), "left"))
+    j = attach(j, drug_timeline(drugs), {"ndc11": "ndc11"}, "fill_date", "_version", "_active")
+    j = attach(j, formulary_timeline(formulary), {"client_id": "client_id", "ndc11": "ndc11"}, "fill_date", "_status", "_on_formulary")
+    j = attach(j, agreements.where(F.col("client_id") != ""), {"brand": brand, "client_id": "client_id"}, "fill_date", "_agreement", "_own")
+    j = attach(j, agreements.where(F.col("client_id") == ""), {"brand": brand}, "fill_date", "_for_all", "_any")
+    j = attach(j, covered, {"member_id": "member_id", "client_id": "client_id"}, "fill_date", "_span", "_enrolled")
     known = _t(F.col("_known"))
     rev = F.col("claim_status").isin("reversed", "adjusted")
     flags = {
         "invalid_ndc_format": ~is_ndc11("ndc11"),
         "unknown_ndc": ~known,
-        "inactive_ndc": known & ~_t(F.col("_active")),
+        "inactive_ndc": known & F.col("_active").isNull(),
         "missing_brand": known & F.col("_brand").isNull(),
-        "missing_formulary": ~_t(F.col("_on_formulary")),
-        "missing_contract": F.coalesce(F.col("_any"), F.lit(0)) == 0,
-        "ambiguous_contract": F.coalesce(F.col("_own"), F.lit(0)) > 1,
+        "missing_formulary": F.col("_on_formulary").isNull(),
+        "missing_contract": F.col("_own").isNull() & F.col("_any").isNull(),
+        "ambiguous_contract": _t(F.col("_own") > 1),
         "ambiguous_manufacturer": _t(F.col("_multi_mfr")),
         "quantity_nonpositive": _t(F.col("quantity") <= 0),
         "quantity_outlier": _t((F.col("quantity") > outlier_factor * F.col("_med_q"))
@@ -90,7 +67,7 @@ def claim_quality_flags(claims, drugs, formulary, contracts, enrollment, as_of:
         "orphan_reversal": rev & F.col("original_claim_id").isNotNull() & F.col("_orig").isNull(),
         "late_payment": _t(F.datediff("paid_date", "fill_date") > late_days),
         "future_fill": _t((F.col("fill_date") > F.lit(as_of).cast("date")) | (F.col("fill_date") > F.col("paid_date"))),
-        "member_not_enrolled": ~_t(F.col("_enrolled")),
+        "member_not_enrolled": F.col("_enrolled").isNull(),
     }
     out = j.select("claim_id", "fill_date", "ndc11", *[v.alias(n) for n, v in flags.items()])
     return out.withColumn("flag_count", sum(F.col(f).cast("int") for f in CLAIM_FLAGS).cast("int"))

@@ -254,10 +254,3 @@ def inject_missing_true_up(invoices, labels, contracts, year: int = 2024, count:
     lab = new.select("*", F.lit(True).alias("recoverable"),
                      F.lit("Guarantee true-up not paid for the contract year").alias("root_cause"))
     return Planted(invoices, append_labels(labels, lab), flagged, new)
-
-
-def channel_shares_or_none(claims: DataFrame | None) -> DataFrame | None:
-    if claims is None:
-        return None
-    from rebatescope.operators.claims import channel_share
-    return channel_share(claims)

@@ -56,12 +56,6 @@ def first_rule_type() -> F.Column:
     return F.coalesce(*[F.when(F.coalesce(test, F.lit(False)), F.lit(name)) for name, test, _ in _rule_tests()])
 
 
-def first_rule_hit(invoices: DataFrame, drugs: DataFrame) -> DataFrame:
-    """Per invoice line with expected > 0: the first rule it hits in ``RULE_ORDER``, else null."""
-    lines = with_mapped_flag(invoices.where(F.col("expected_rebate") > 0), drugs)
-    return lines.withColumn("anomaly_type", first_rule_type()).drop("ndc_known")
-
-
 def top_leakage_lines(invoices: DataFrame, drugs: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` rule hits with the largest impact, ties by invoice id then rule name."""
     hits = leakage_rule_hits(invoices, drugs).withColumn("impact", cents("impact"))

@@ -18,8 +18,9 @@ from rebatescope.functions.money import cents, units4
 from rebatescope.functions.quarters import quarter_of
 from rebatescope.functions.rebate import claim_rebate, invoice_rebate
 from rebatescope.operators.claims import first_arrival
-from rebatescope.operators.common import in_force, keep_first
-from rebatescope.operators.reference import drug_intervals, latest_drugs
+from rebatescope.operators.common import keep_first
+from rebatescope.operators.reference import latest_drugs
+from rebatescope.operators.timelines import agreement_timeline, attach, drug_timeline, formulary_timeline
 
 
 def quarterly_utilization(claims: DataFrame, drugs: DataFrame) -> DataFrame:
@@ -73,59 +74,33 @@ def paid_claims_with_drug(claims: DataFrame, drugs: DataFrame, inner: bool = Tru
     if paid_only:
         c = c.where(F.col("claim_status") == "paid")
     c = c.withColumns({"client_id": client_key("group_id"), "quarter": quarter_of("fill_date")})
-    d = drug_intervals(drugs).select(F.col("ndc11").alias("_d_ndc"), "brand_family", "manufacturer", "gpi_class", "specialty_flag",
-                     "package_size", "launch_date", F.col("effective_date_start").alias("_d_start"),
-                     F.col("effective_date_end").alias("_d_end"))
-    cond = (F.col("ndc11") == F.col("_d_ndc")) & in_force("_d_start", "_d_end", "fill_date")
-    # versions are made non-overlapping first, so each claim matches at most one
-    return c.join(d, cond, "inner" if inner else "left").drop("_d_ndc", "_d_end")
+    c = attach(c, drug_timeline(drugs), {"ndc11": "ndc11"}, "fill_date", "_d", how="inner" if inner else "left")
+    return c.select("*", *[F.col(f"_d.{x}").alias(x) for x in ["brand_family", "manufacturer", "gpi_class", "specialty_flag", "package_size",
+                                                               "launch_date"]]).drop("_d")
 
 
-def _attach_formulary_and_contract(c: DataFrame, formulary: DataFrame, contracts: DataFrame,
-                                   all_client_fallback: bool) -> DataFrame:
-    """Attaches the in-force formulary row and the winning in-force contract to each claim.
+def _attach_contract(c: DataFrame, contracts: DataFrame, all_client_fallback: bool = False) -> DataFrame:
+    """Adds the winning contract in force as ``_k`` and the number of candidates as ``contract_matches``.
 
-    Every claim keeps exactly one row: matches are joined, then reduced per
-    claim in a single aggregation (latest formulary start; lowest contract
-    sequence, then id; own-client contracts before all-client ones when the
-    fallback is on). ``contract_matches`` counts the candidates.
+    With the fallback, contracts for all clients count where the client has none of its own.
     """
-    f = formulary.select(F.col("client_id").alias("_f_client"), F.col("ndc11").alias("_f_ndc"),
-                         F.struct("tier", "preferred_flag", "effective_date_start", "effective_date_end").alias("_f"))
-    fcond = ((F.col("client_id") == F.col("_f_client")) & (F.col("ndc11") == F.col("_f_ndc"))
-             & in_force("_f.effective_date_start", "_f.effective_date_end", "fill_date"))
-    terms = ["contract_id", "contract_seq", "rebate_basis", "rebate_rate", "minimum_guarantee", "channel_exclusions",
-             "lob_exclusions", "requires_preferred", "nonpreferred_rate", "effective_date_start", "effective_date_end"]
-
-    def side(df: DataFrame, name: str) -> DataFrame:
-        return df.select(brand_key("brand_family").alias(f"{name}_brand"), F.col("client_id").alias(f"{name}_client"),
-                         F.struct(*terms).alias(name))
-    # own-client and all-client contracts are matched by two equi-joins (no OR in a join condition)
-    own_side = side(contracts.where(F.col("client_id") != "") if all_client_fallback else contracts, "_ko")
-    own_cond = ((brand_key("brand_family") == F.col("_ko_brand")) & (F.col("client_id") == F.col("_ko_client"))
-                & in_force("_ko.effective_date_start", "_ko.effective_date_end", "fill_date"))
-    j = c.join(f, fcond, "left").join(own_side, own_cond, "left")
-    if all_client_fallback:
-        any_side = side(contracts.where(F.col("client_id") == ""), "_ka")
-        any_cond = ((brand_key("brand_family") == F.col("_ka_brand"))
-                    & in_force("_ka.effective_date_start", "_ka.effective_date_end", "fill_date"))
-        j = j.join(any_side, any_cond, "left")
-    else:
-        j = j.withColumn("_ka", F.lit(None).cast(own_side.schema["_ko"].dataType))
-    base_cols = [x for x in c.columns if x != "claim_id"]
-
-    def first_by_seq(col: str) -> F.Column:
-        return F.min_by(col, F.struct(F.col(f"{col}.contract_seq"), F.col(f"{col}.contract_id")))
-    agg = j.groupBy("claim_id").agg(
-        F.first(F.struct(*base_cols)).alias("_c"),
-        F.max_by("_f", F.struct(F.col("_f.effective_date_start"), F.negative(F.col("_f.tier")))).alias("_f"),
-        first_by_seq("_ko").alias("_ko"), first_by_seq("_ka").alias("_ka"),
-        F.size(F.collect_set(F.col("_ko.contract_id"))).alias("_own"),
-        F.size(F.collect_set(F.col("_ka.contract_id"))).alias("_any"))
-    matches = F.when(F.col("_own") > 0, F.col("_own")).otherwise(F.col("_any"))
-    return agg.select("claim_id", "_c.*", F.col("_f.tier").alias("tier"), F.col("_f.preferred_flag").alias("preferred_flag"),
-                      F.col("_f.effective_date_start").alias("formulary_start"),
-                      F.coalesce(F.col("_ko"), F.col("_ka")).alias("_k"), matches.cast("int").alias("contract_matches"))
+    brand = brand_key("brand_family")
+    stretches = agreement_timeline(contracts)
+    if not all_client_fallback:
+        c = attach(c, stretches, {"brand": brand, "client_id": "client_id"}, "fill_date", "_k", "_own")
+        return c.withColumn("contract_matches", F.coalesce("_own", F.lit(0))).drop("_own")
+    c = attach(c, stretches.where(F.col("client_id") != ""), {"brand": brand, "client_id": "client_id"}, "fill_date", "_ko", "_own")
+    c = attach(c, stretches.where(F.col("client_id") == ""), {"brand": brand}, "fill_date", "_ka", "_any")
+    return c.withColumns({"_k": F.coalesce("_ko", "_ka"), "contract_matches": F.coalesce("_own", "_any", F.lit(0))}).drop("_ko", "_ka", "_own", "_any")
+
+
+def _attach_formulary_and_contract(c: DataFrame, formulary: DataFrame, contracts: DataFrame,
+                                   all_client_fallback: bool = False) -> DataFrame:
+    """Adds tier, preferred flag and start of the formulary row in force, and the contract in force."""
+    c = attach(c, formulary_timeline(formulary), {"client_id": "client_id", "ndc11": "ndc11"}, "fill_date", "_f")
+    c = c.select("*", F.col("_f.tier").alias("tier"), F.col("_f.preferred_flag").alias("preferred_flag"),
+                 F.col("_f.effective_date_start").alias("formulary_start")).drop("_f")
+    return _attach_contract(c, contracts, all_client_fallback)
 
 
 def price_paid_claims(claims: DataFrame, drugs: DataFrame, formulary: DataFrame, contracts: DataFrame,
@@ -137,7 +112,7 @@ def price_paid_claims(claims: DataFrame, drugs: DataFrame, formulary: DataFrame,
     base = ["claim_id", "client_id", "ndc11", "fill_date", "quarter", "manufacturer", "brand_family",
             "days_supply", "quantity", "gross_drug_cost"]
     c = paid_claims_with_drug(claims, drugs).select(*base, *[x for x in extra_columns if x not in base])
-    priced = _attach_formulary_and_contract(c, formulary, contracts, all_client_fallback=False)
+    priced = _attach_formulary_and_contract(c, formulary, contracts)
     expected = claim_rebate("_k.rebate_basis", "_k.rebate_rate", "days_supply", "gross_drug_cost", "quantity")
     return priced.select(
         "claim_id", "client_id", "ndc11", "fill_date", "quarter", "manufacturer", "brand_family", "tier",
@@ -146,6 +121,15 @@ def price_paid_claims(claims: DataFrame, drugs: DataFrame, formulary: DataFrame,
         cents(expected).alias("expected_rebate"), *extra_columns)
 
 
+def price_claim_values(claims: DataFrame, drugs: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Adds ``expected_rebate`` by the drug version and contract in force on the fill date, whatever the claim's status."""
+    version = drug_timeline(drugs)
+    c = attach(claims, version, {"ndc11": "ndc11"}, "fill_date", "_d").withColumn("brand_family", F.col("_d.brand_family"))
+    c = _attach_contract(c, contracts)
+    expected = claim_rebate("_k.rebate_basis", "_k.rebate_rate", "days_supply", "gross_drug_cost", "quantity")
+    return c.select(*claims.columns, cents(expected).alias("expected_rebate"))
+
+
 def priced_claims_detail(claims: DataFrame, drugs: DataFrame, formulary: DataFrame, contracts: DataFrame,
                          paid_only: bool = True) -> DataFrame:
     """Claims priced as in ``price_paid_claims`` with the matched drug, formulary and contract details.
@@ -156,7 +140,7 @@ def priced_claims_detail(claims: DataFrame, drugs: DataFrame, formulary: DataFra
         "claim_id", "client_id", "ndc11", "fill_date", "quarter", "manufacturer", "brand_family", "member_id",
         "claim_status", F.lower(F.trim("channel")).alias("channel"), "days_supply", "quantity", "gross_drug_cost",
         "gpi_class", "specialty_flag", "package_size", "launch_date")
-    priced = _attach_formulary_and_contract(c, formulary, contracts, all_client_fallback=False)
+    priced = _attach_formulary_and_contract(c, formulary, contracts)
     expected = claim_rebate("_k.rebate_basis", "_k.rebate_rate", "days_supply", "gross_drug_cost", "quantity")
     return priced.select("*", F.col("_k.contract_id").alias("contract_id"),
                          F.col("_k.effective_date_start").alias("contract_start"),

@@ -175,14 +175,3 @@ def histogram(df: DataFrame, value: str, bins: int, low: float, high: float, by:
     return j.select(*keys, "bin", (F.lit(low) + F.col("bin") * width).alias("lower"),
                     (F.lit(low) + (F.col("bin") + 1) * width).alias("upper"),
                     F.coalesce("n", F.lit(0)).cast("bigint").alias("lines"))
-
-
-def value_summary(df: DataFrame, value: str, by: str | None = None) -> DataFrame:
-    """Count, mean, deviation, min, quartiles and max of ``value`` (per group)."""
-    keys = [by] if by else ["_all"]
-    base = df if by else df.withColumn("_all", F.lit("all"))
-    basic = base.groupBy(*keys).agg(F.count(value).alias("n"), F.avg(value).alias("mean"),
-                                    F.stddev_samp(value).alias("stddev"), F.min(value).alias("min"),
-                                    F.max(value).alias("max"))
-    q = group_quantiles(base, keys, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}).drop("n")
-    return basic.join(q, keys, "left")

@@ -112,20 +112,6 @@ def orphan_key_report(t) -> DataFrame:
     return out
 
 
-def check_null_keys(df: DataFrame, keys: list[str], name: str = "null_keys") -> DataFrame:
-    """Rows with a null in any key column; a key column the table lacks fails the check outright."""
-    missing = [k for k in keys if k not in df.columns]
-    if missing:
-        return df.sparkSession.createDataFrame(
-            [(name, False, 0, 0, ",".join(missing))], "check string, passed boolean, n_checked bigint, "
-                                                      "n_failed bigint, missing_columns string")
-    bad = F.lit(False)
-    for k in keys:
-        bad = bad | F.col(k).isNull()
-    agg = df.agg(F.count(F.lit(1)).alias("n_checked"), F.count_if(bad).alias("n_failed"))
-    return _check_rows(name, agg).withColumn("missing_columns", F.lit(None).cast("string"))
-
-
 def _check_rows(name: str, agg_df: DataFrame) -> DataFrame:
     return agg_df.select(F.lit(name).alias("check"), (F.col("n_failed") == 0).alias("passed"),
                          F.col("n_checked").cast("bigint").alias("n_checked"),

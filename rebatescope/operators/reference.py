@@ -30,22 +30,3 @@ def drug_profile(drugs: DataFrame) -> DataFrame:
 def known_ndcs(drugs: DataFrame) -> DataFrame:
     """Distinct NDCs of the drug master, as stored."""
     return drugs.select("ndc11").where(F.col("ndc11").isNotNull()).distinct()
-
-
-def drug_intervals(drugs: DataFrame) -> DataFrame:
-    """Drug versions with non-overlapping validity: where two versions of an NDC overlap, the later
-    start wins and the earlier version ends the day before it. A claim then joins at most one version,
-    so no per-claim reduction is needed after the join."""
-    w = Window.partitionBy("ndc11").orderBy("effective_date_start")
-    nxt = F.lead("effective_date_start").over(w)
-    d = drugs.where(F.col("effective_date_start").isNotNull()).dropDuplicates(["ndc11", "effective_date_start"])
-    clipped = F.when(nxt.isNotNull() & (F.col("effective_date_end").isNull() | (F.col("effective_date_end") >= nxt)),
-                     F.date_sub(nxt, 1)).otherwise(F.col("effective_date_end"))
-    return d.withColumn("effective_date_end", clipped)
-
-
-def enrich_with_drugs(df: DataFrame, drugs: DataFrame, columns: tuple[str, ...] = ("brand_family", "manufacturer"),
-                      suffix: str = "") -> DataFrame:
-    """Adds drug attributes (latest version) by NDC; unknown NDCs stay, with nulls."""
-    d = latest_drugs(drugs).select("ndc11", *[F.col(c).alias(c + suffix) for c in columns])
-    return df.join(d, "ndc11", "left")

@@ -22,6 +22,8 @@ JOBS = {
     "price_invoices": pricing.price_invoices,
     "price_paid_claims": pricing.price_paid_claims,
     "resolve_eligibility": pricing.resolve_eligibility,
+    "contract_timeline": pricing.contract_timeline,
+    "restate_closed_quarters": pricing.restate_closed_quarters,
     "trailing_median_change": series.trailing_median_change,
     "period_change": series.period_change,
     "rolling_zscore": series.rolling_zscore,

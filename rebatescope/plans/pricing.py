@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rebatescope.operators import pricing as ops
+from rebatescope.operators.restatement import restate_quarters
+from rebatescope.operators.timelines import contract_history
 from rebatescope.sources.sinks import write_partitioned
 from rebatescope.sources.tables import Tables
 from rebatescope.sources.workspace import run_dir
@@ -29,3 +31,14 @@ def resolve_eligibility(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each paid claim is rebate-eligible under its contract, and why not."""
     t = Tables(spark, tables_dir)
     return ops.resolve_eligibility(t.rx_claims, t.drugs, t.formulary, t.rebate_contracts)
+
+
+def contract_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which contract applies when, per brand and client, with gaps and rate changes."""
+    return contract_history(Tables(spark, tables_dir).rebate_contracts)
+
+
+def restate_closed_quarters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each billed product, client and quarter was worth at the invoice cutoff and is worth now."""
+    t = Tables(spark, tables_dir)
+    return restate_quarters(t.rx_claims, t.drugs, t.rebate_contracts, t.rebate_invoices)
