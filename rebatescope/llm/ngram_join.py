@@ -10,7 +10,8 @@ smallest id. Groups that share a prefix shingle are candidates:
 * in short lists every pair is one;
 * in long lists, which large families of near copies make, each group is first
   compared with the list's first group only. What that leaves in separate
-  families is compared block by block.
+  families is compared block by block. A block returns the few links that join
+  its families, never all of its pairs.
 
 Candidates must pass a size filter and a bitmap filter, both exact upper bounds,
 and are then verified on the full sets. Every member of a group gets the group's
@@ -43,7 +44,9 @@ FREQUENT_FROM = 10
 COUNTED_TOGETHER = 2_000_000
 LONG_LIST = 50
 SKETCH_BITS = 2048
+#: Each side of a block holds about this many groups, or shingles if that makes fewer groups.
 BLOCK = 1000
+BLOCK_SHINGLES = 1_000_000
 
 
 def frequent_shingles(docs: DataFrame) -> np.ndarray:
@@ -128,10 +131,9 @@ def _sketched(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.select("a", "b", "sizes", "sketch_a", "sketch_b").mapInPandas(tested, pairs.schema)
 
 
-def verified(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The pairs ``a, b`` whose full sets are similar enough. Only texts of documents in a pair are cut into shingles again."""
-    pairs = store(pairs, "candidate_pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("key", F.xxhash64("id"))
+def _full_sets(ids: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id, shingles`` of the documents named in ``ids``; hardly any other text is cut into shingles again."""
+    ids = ids.distinct().withColumn("key", F.xxhash64("id"))
     slots = bloom.slots_for(ids.count())
     texts = bloom.probe(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("key")),
                         bloom.build(ids, slots), slots).where("maybe and id is not null").select("id", "text")
@@ -140,6 +142,14 @@ def verified(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> D
         for batch in batches:
             yield pd.DataFrame({"id": batch["id"], "shingles": [s.tobytes() for s in shingle_sets(batch["text"].tolist())]})
 
+    return texts.mapInPandas(cut, texts.select("id").schema.add("shingles", "binary"))
+
+
+def verified(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The pairs ``a, b`` whose full sets are similar enough."""
+    pairs = store(pairs, "candidate_pairs")
+    sets = _full_sets(pairs.select(F.explode(F.array("a", "b")).alias("id")), docs, id_col, text_col)
+
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keep = []
@@ -149,18 +159,18 @@ def verified(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> D
                 keep.append(100 * both >= PERCENT * (len(x) + len(y) - both))
             yield batch.loc[np.array(keep, bool), ["a", "b"]]
 
-    sets = texts.mapInPandas(cut, texts.select("id").schema.add("shingles", "binary"))
     rows = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
                  .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b"))
     return store(rows.select("a", "b", "x", "y").mapInPandas(compared, pairs.schema), "similar_pairs")
 
 
-def _between_families(lists: DataFrame, groups: DataFrame, families: DataFrame, pairs_schema) -> DataFrame:
-    """Candidates in long lists whose groups are in different families so far, by blocks of each list."""
+def _bordering(lists: DataFrame, groups: DataFrame, families: DataFrame) -> DataFrame:
+    """``token, i, j, id, family``: groups that pass both filters with one of another family, by the block where they meet."""
     rows = (lists.join(families.withColumnRenamed("node", "id"), "id", "left")
                  .withColumn("family", F.coalesce("component", "id")).drop("component"))
-    mixed = (rows.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.min("family").alias("low"), F.max("family").alias("high"))
-                 .where("low != high").select("token", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts")))
+    parts = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK), F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("int")
+    mixed = (rows.groupBy("token").agg(parts.alias("parts"), F.min("family").alias("low"), F.max("family").alias("high"))
+                 .where("low != high").select("token", "parts"))
     held = rows.groupBy("id").agg(F.collect_list("token").alias("tokens"))
     rows = (rows.join(mixed, "token").join(groups.select("id", "sketch"), "id").join(held, "id")
                 .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")))
@@ -172,18 +182,56 @@ def _between_families(lists: DataFrame, groups: DataFrame, families: DataFrame,
         token, i, j = block[["token", "i", "j"]].iloc[0]
         left, right = block[block["part"] == i], block[block["part"] == j]
         ids, bits, size, family = right["id"].to_numpy(), _sketches(right["sketch"]), right["size"].to_numpy(), right["family"].to_numpy()
-        tokens, found = [frozenset(t) for t in right["tokens"]], []
+        tokens, found = [frozenset(t) for t in right["tokens"]], set()
         for doc, n, own, s, held in zip(left["id"], left["size"], left["family"], _sketches(left["sketch"]), left["tokens"]):
             fit = (family != own) & (100 * np.minimum(size, n) >= PERCENT * np.maximum(size, n))
             fit = np.flatnonzero(fit & (ids > doc) if i == j else fit)
             fit = fit[_may_link(bits[fit], s, size[fit] + n)]
-            # A pair that shares several lists is reported by the first of them only.
+            # Two groups that share several lists meet in the first of them only.
             held = frozenset(held)
-            found += [(doc, ids[k]) for k in fit if min(held & tokens[k]) == token]
-        return pd.DataFrame(found, columns=["a", "b"])
-
-    return (rows.groupBy("token", "i", "j").applyInPandas(met, pairs_schema)
-                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+            near = [ids[k] for k in fit if min(held & tokens[k]) == token]
+            if near:
+                found.update([doc, *near])
+        return block[block["id"].isin(found)].drop_duplicates("id")[["token", "i", "j", "id", "family"]]
+
+    schema = rows.select("token", "i", "j", "id", "family").schema
+    return rows.groupBy("token", "i", "j").applyInPandas(met, schema)
+
+
+def spanning_links(ids: np.ndarray, families: np.ndarray, sets: list[np.ndarray]) -> list[tuple]:
+    """Links between similar sets of different families, only as many as it takes to join what links join."""
+    sizes = np.array([len(s) for s in sets])
+    starts = np.cumsum(sizes) - sizes
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    family = np.unique(families, return_inverse=True)[1]
+    mine, found = np.zeros(codes.max() + 1, bool), []
+    for x, size in enumerate(sizes):
+        others = (family != family[x]) & (100 * np.minimum(sizes, size) >= PERCENT * np.maximum(sizes, size))
+        if not others.any():
+            continue
+        own = codes[starts[x]:starts[x] + size]
+        mine[own] = True
+        both = np.add.reduceat(mine[codes], starts, dtype=np.int64)
+        mine[own] = False
+        linked = np.flatnonzero(others & (100 * both >= PERCENT * (sizes + size - both)))
+        joined, first = np.unique(family[linked], return_index=True)
+        found += [(ids[x], ids[y]) for y in linked[first]]
+        family[np.isin(family, joined)] = family[x]
+    return found
+
+
+def _between_families(lists: DataFrame, groups: DataFrame, families: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Links ``a, b`` that join families which long lists have left apart."""
+    near = store(_bordering(lists, groups, families), "family_borders")
+    sets = _full_sets(near.select("id"), docs, id_col, text_col)
+
+    def joined(block: pd.DataFrame) -> pd.DataFrame:
+        shingles = [np.frombuffer(s, np.uint64) for s in block["shingles"]]
+        return pd.DataFrame(spanning_links(block["id"].to_numpy(), block["family"].to_numpy(), shingles), columns=["a", "b"])
+
+    links = near.join(sets, "id").groupBy("token", "i", "j")
+    kind = near.schema["id"].dataType.simpleString()
+    return store(links.applyInPandas(joined, f"a {kind}, b {kind}"), "family_links")
 
 
 def similar_families(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -205,9 +253,8 @@ def similar_families(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     starts = long.where(f"head.id != id and {_fits('size', 'head.size')}").selectExpr("head.id as a", "id as b")
     first = verified(_sketched(pairs.unionAll(starts).distinct(), groups), docs, id_col, text_col)
     families = store(connected_components(first), "families")
-    rest = _between_families(long.select("token", "id", "size"), groups, families, first.schema)
-    second = verified(rest, docs, id_col, text_col)
-    families = connected_components(first.unionAll(second))
+    rest = _between_families(long.select("token", "id", "size"), groups, families, docs, id_col, text_col)
+    families = connected_components(first.unionAll(rest))
 
     named = groups.select(*identity, "id").join(families.withColumnRenamed("node", "id"), "id", "left")
     named = named.select(*identity, F.coalesce("component", "id").alias("component_id"))

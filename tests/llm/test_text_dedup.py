@@ -110,3 +110,16 @@ def test_empty_tables(spark):
     for job in (exact_dedup.copy_groups, exact_dedup.drop_copies, ngram_join.similar_families, ngram_join.keep_one_per_family,
                 passage_dedup.remove_repeats):
         assert job(empty).count() == 0
+
+
+def test_links_between_families_stay_few():
+    rng = np.random.default_rng(7)
+    base = np.arange(300, dtype=np.uint64)
+    for size in (100, 200):
+        sets = [np.sort(np.concatenate([rng.choice(base, 285, replace=False), rng.integers(10**6, 10**9, 10).astype(np.uint64)])) for _ in range(size)]
+        sets += [s + np.uint64(10**12) for s in sets[:30]]
+        ids = np.arange(len(sets))
+        links = ngram_join.spanning_links(ids, ids, sets)
+        assert len(links) == len(sets) - 2
+        assert all(len(np.intersect1d(sets[a], sets[b])) >= 0.8 * len(np.union1d(sets[a], sets[b])) for a, b in links)
+        assert not ngram_join.spanning_links(ids, ids % 1, sets)
