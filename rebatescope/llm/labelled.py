@@ -42,3 +42,17 @@ def training_texts(docs: DataFrame, labels: DataFrame, label: str, most: int | N
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("doc_id").alias("key"))
     found = bloom.probe(rows, bloom.build(wanted, slots), slots).where("maybe").select("doc_id", "text")
     return found.join(wanted.select("doc_id", "label", "weight").hint("shuffle_hash"), "doc_id")
+
+
+def with_training_labels(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """``text, label`` of every document; the label is null for the held-out third and where there is none.
+
+    Only the texts of labelled documents are shuffled.
+    """
+    wanted = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out("doc_id"))
+    wanted = wanted.select("doc_id", F.col(label).alias("label"), F.xxhash64("doc_id").alias("key"))
+    slots = bloom.slots_for(wanted.count())
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("doc_id").alias("key"))
+    rows = bloom.probe(rows, bloom.build(wanted, slots), slots)
+    found = rows.where("maybe").join(wanted.select("doc_id", "label").hint("shuffle_hash"), "doc_id", "left").select("text", "label")
+    return found.unionByName(rows.where("not maybe").select("text", F.lit(None).cast(found.schema["label"].dataType).alias("label")))
