@@ -1,46 +1,34 @@
 """Appending arriving claim files to history and keeping quarterly utilization current.
 
-Each micro-batch keeps the earliest-arriving row per claim id and appends only
-claim ids the history does not hold yet, so a batch replayed after a failure,
-a file delivered twice or a repeat arriving a year later never adds a claim
-twice. Progress is checkpointed by Spark's file source. Lateness never drops
-a row: late claims simply update their own (possibly closed) fill quarter,
-and only the quarters a batch touched are recomputed and overwritten.
+A claim may be sent again a year later, corrected and with another fill date, and
+must still count once. So the stream itself remembers every claim id: a running
+aggregation keeps each claim's earliest row, in a state store on disk (RocksDB)
+that is split by a hash of the id. A micro-batch looks up its own ids there and
+never reads the history. Claims that it sees for the first time are appended,
+under the batch's number, so a batch that is replayed after a failure overwrites
+what it wrote before. The checkpoint holds the state; it and the history
+belong together.
+
+Lateness never drops a row: late claims simply update their own (possibly closed)
+fill quarter, and only the quarters that new claims touch are recomputed and overwritten.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebatescope.functions.keys import client_key
 from rebatescope.functions.quarters import quarter_of
-from rebatescope.operators.common import keep_first
 from rebatescope.sources.tables import SCHEMAS
-from rebatescope.sources.workspace import path_exists, stage
+from rebatescope.sources.workspace import stage
 
 CLAIM_SCHEMA = SCHEMAS["rx_claims"]
 
 
-def touched_quarters(batch: DataFrame) -> DataFrame:
-    """The fill quarters of a batch, whether or not its claims are new: a replay must redo its updates."""
-    return batch.select(quarter_of("fill_date").alias("fill_quarter")).distinct()
-
-
-def append_new_claims(batch: DataFrame, history_dir: str) -> None:
-    """Appends the batch's claims not yet in history, the earliest arrival of each id.
-
-    A re-sent claim keeps its fill date, so only the batch's own fill quarters
-    of the history are searched for known ids.
-    """
-    spark = batch.sparkSession
-    new = keep_first(batch, ["claim_id"], ["arrival_ts"]).select(*CLAIM_SCHEMA.fieldNames())
-    new = new.withColumn("fill_quarter", quarter_of("fill_date"))
-    if path_exists(spark, history_dir):
-        known = spark.read.parquet(history_dir).select("claim_id", "fill_quarter")
-        known = known.join(F.broadcast(touched_quarters(batch)), "fill_quarter", "left_semi")
-        new = new.join(known.select("claim_id"), "claim_id", "left_anti")
-    stage(new).write.mode("append").partitionBy("fill_quarter").parquet(history_dir)
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def claim_stream(spark: SparkSession, source_dir: str, max_files_per_batch: int | None = None) -> DataFrame:
@@ -51,15 +39,48 @@ def claim_stream(spark: SparkSession, source_dir: str, max_files_per_batch: int
     return reader.parquet(source_dir)
 
 
+def each_new_batch(arriving: DataFrame, checkpoint_dir: str, handle: Callable[[DataFrame, int], None]) -> None:
+    """Runs ``handle(new claims, batch number)`` for all files that have arrived, then returns.
+
+    New claims are those whose id no earlier batch has held, each with its earliest row. The time stamp of a
+    batch is the same for all its rows, also when it is replayed, so an id is new if its first batch is its last.
+    """
+    spark = arriving.sparkSession
+    seen = (arriving.withColumn("_batch", F.current_timestamp()).groupBy("claim_id")
+            .agg(F.min_by(F.struct(*CLAIM_SCHEMA.fieldNames()), "arrival_ts").alias("claim"),
+                 F.min("_batch").alias("first"), F.max("_batch").alias("last")))
+
+    def batch(rows: DataFrame, number: int) -> None:
+        new = rows.where("first = last").select("claim.*").withColumn("fill_quarter", quarter_of("fill_date"))
+        handle(stage(new, "new_claims"), number)
+
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        query = (seen.writeStream.outputMode("update").foreachBatch(batch).option("checkpointLocation", checkpoint_dir)
+                     .trigger(availableNow=True).start())
+    finally:
+        spark.conf.set(STATE_STORE, before)
+    query.awaitTermination()
+
+
+def append_claims(new: DataFrame, number: int, history_dir: str) -> None:
+    """Adds a batch's new claims to the history; a replay overwrites what the batch wrote before."""
+    (new.withColumn("batch", F.lit(number)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("fill_quarter", "batch").parquet(history_dir))
+
+
+def touched_history(new: DataFrame, history_dir: str) -> DataFrame:
+    """All claims of the fill quarters that have new claims."""
+    touched = F.broadcast(new.select("fill_quarter").distinct())  # one row per quarter
+    return new.sparkSession.read.parquet(history_dir).join(touched, "fill_quarter", "left_semi").drop("fill_quarter", "batch")
+
+
 def ingest_claims(spark: SparkSession, source_dir: str, history_dir: str, checkpoint_dir: str,
                   max_files_per_batch: int | None = None) -> DataFrame:
     """Appends newly arrived claim files to the history once each; returns the history."""
-    def batch(df: DataFrame, epoch_id: int) -> None:
-        append_new_claims(df, history_dir)
-
-    q = (claim_stream(spark, source_dir, max_files_per_batch).writeStream.foreachBatch(batch)
-         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    q.awaitTermination()
+    each_new_batch(claim_stream(spark, source_dir, max_files_per_batch), checkpoint_dir,
+                   lambda new, number: append_claims(new, number, history_dir))
     return spark.read.schema(CLAIM_SCHEMA).parquet(history_dir).select(*CLAIM_SCHEMA.fieldNames())
 
 
@@ -72,23 +93,14 @@ def utilization(history: DataFrame) -> DataFrame:
                  F.max("arrival_ts").alias("last_arrival")))
 
 
-def update_utilization(batch: DataFrame, history_dir: str, util_dir: str) -> None:
-    """Recomputes only the fill quarters a batch touched, from history, and overwrites those partitions."""
-    hist = batch.sparkSession.read.parquet(history_dir).join(F.broadcast(touched_quarters(batch)), "fill_quarter", "left_semi")
-    fresh = utilization(hist.drop("fill_quarter"))
-    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("quarter").parquet(util_dir))
-
-
 def stream_utilization(spark: SparkSession, source_dir: str, history_dir: str, util_dir: str, checkpoint_dir: str,
                        max_files_per_batch: int | None = None) -> DataFrame:
     """Keeps quarterly utilization current as claim files arrive; returns the utilization table."""
-    def batch(df: DataFrame, epoch_id: int) -> None:
-        append_new_claims(df, history_dir)
-        update_utilization(df, history_dir, util_dir)
+    def batch(new: DataFrame, number: int) -> None:
+        append_claims(new, number, history_dir)
+        (utilization(touched_history(new, history_dir)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("quarter").parquet(util_dir))
 
-    q = (claim_stream(spark, source_dir, max_files_per_batch).writeStream.foreachBatch(batch)
-         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    q.awaitTermination()
+    each_new_batch(claim_stream(spark, source_dir, max_files_per_batch), checkpoint_dir, batch)
     out = spark.read.parquet(util_dir)
     return out.select("ndc11", "client_id", "quarter", "claims", "quantity", "days_supply", "gross", "last_arrival")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import functions as F
 
 from rebatescope.operators.claims import first_arrival
@@ -48,16 +50,47 @@ def test_utilization_stream_equals_batch_and_keeps_late_rows(spark, sf_small, tm
     assert r(got).exceptAll(r(want)).count() == 0 and r(want).exceptAll(r(got)).count() == 0
 
 
-def test_refresh_publishes_a_queue_per_batch(spark, sf_small, tmp_path):
-    from rebatescope.streaming.refresh import refresh_audit_queue
+def test_claim_sent_again_with_another_fill_date_counts_once(spark, tmp_path):
+    """Made-up claims: C1 is corrected a quarter later, C2 comes twice in one file, C3 after a restart."""
+    def claim(claim_id, fill, arrival, quantity):
+        row = dict.fromkeys(stream.CLAIM_SCHEMA.fieldNames()) | {
+            "claim_id": claim_id, "fill_date": date.fromisoformat(fill), "paid_date": date.fromisoformat(fill), "quantity": quantity,
+            "arrival_ts": datetime.fromisoformat(arrival), "group_id": "g1", "ndc11": "00000000001", "days_supply": 30,
+            "gross_drug_cost": 1.0, "plan_paid": 1.0, "claim_status": "paid"}
+        return tuple(row.values())
+
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+
+    def land(name, *rows):
+        _land(spark.createDataFrame(list(rows), stream.CLAIM_SCHEMA), f"{landing}/{name}")
+
+    def run():
+        got = stream.stream_utilization(spark, f"{landing}/*", f"{out}/history", f"{out}/util", f"{out}/ckpt", max_files_per_batch=1)
+        return {r.quarter: (r.claims, r.quantity) for r in got.collect()}
+
+    land("a", claim("C1", "2024-01-05", "2024-01-06T00:00:00", 1.0), claim("C2", "2024-02-01", "2024-02-03T00:00:00", 7.0),
+         claim("C2", "2024-02-01", "2024-02-02T00:00:00", 2.0))
+    assert run() == {"2024-Q1": (2, 3.0)}
+    land("b", claim("C1", "2024-05-05", "2024-05-06T00:00:00", 9.0), claim("C3", "2024-03-31", "2025-06-01T00:00:00", 4.0))
+    assert run() == {"2024-Q1": (3, 7.0)}
+    history = spark.read.parquet(f"{out}/history")
+    assert sorted(r.claim_id for r in history.collect()) == ["C1", "C2", "C3"]
+
+
+def test_refresh_ranks_with_its_stored_model_and_restores_queues(spark, sf_small, tmp_path):
+    from rebatescope.streaming import refresh
     t = Tables(spark, sf_small)
     tagged = t.rx_claims.withColumn("_m", F.date_format("arrival_ts", "yyyy"))
     years = sorted(r[0] for r in tagged.select("_m").distinct().collect())
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     for y in years:
         _land(tagged.where(F.col("_m") == y).drop("_m"), f"{landing}/{y}")
-    queue = refresh_audit_queue(spark, f"{landing}/*", out, t.drugs, t.formulary, t.rebate_contracts,
-                                t.rebate_invoices, k=10, max_files_per_batch=1)
-    assert 0 < queue.count() <= 10
-    runs = spark.read.parquet(f"{out}/queues").select("run_id").distinct().count()
-    assert runs == len(years)
+    queue = refresh.refresh_audit_queue(spark, f"{landing}/*", out, t.drugs, t.formulary, t.rebate_contracts,
+                                        t.rebate_invoices, k=10, max_files_per_batch=1, trees=40)
+    rows = queue.collect()
+    assert 0 < len(rows) <= 10 and all(r.anomaly_score is not None for r in rows)
+    runs = sorted(r[0] for r in spark.read.parquet(f"{out}/queues").select("run_id").distinct().collect())
+    assert len(runs) == len(years)
+    refresh.publish(spark, out, runs[0])
+    first = spark.read.parquet(f"{out}/queues/run_id={runs[0]}")
+    assert refresh.current_queue(spark, out).exceptAll(first).count() == 0
