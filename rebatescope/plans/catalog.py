@@ -84,6 +84,7 @@ JOBS = {
     "material_queue": cases.material_queue,
     "reason_codes": cases.reason_codes,
     "explain_cases": cases.explain_cases,
+    "analyst_workbench": cases.analyst_workbench,
     "case_evidence": cases.case_evidence,
     "cross_grain_gaps": cases.cross_grain_gaps,
     "write_domain_tables": io.write_domain_tables,
