@@ -13,6 +13,7 @@ is one pass without a shuffle.
 Defined results: a null or empty page, or one without article text, gives an
 empty string. Broken markup never fails: unclosed tags end with their
 container, unknown tags are ignored, an unclosed script hides the rest.
+Formulas keep their symbols. Repeated rows are read each.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ from pyspark.sql import DataFrame, SparkSession
 #: One token of markup: a comment, an element whose content is never text, or a tag.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<skip>script|style|head|noscript|template|svg|math|iframe|object|textarea|select|button|title)\b.*?(?:</(?P=skip)\s*>|\Z)"
+    r"|<(?:svg|annotation)\b(?:[^<>\"']|\"[^\"]*\"|'[^']*')*/>"
+    r"|<(?P<skip>script|style|noscript|template|svg|annotation-xml|annotation|iframe|object|textarea|select|button|title)\b.*?(?:</(?P=skip)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attrs>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?][^>]*>",
     re.IGNORECASE | re.DOTALL)
@@ -54,6 +56,8 @@ TEASER_WORDS = frozenset(
 #: Class names such as "has-sidebar", which say what stands beside the content.
 LAYOUT_NAME = re.compile(r"(?<![\w-])(?:no|has|with|without)[-_][\w-]*")
 
+FORM_END = re.compile(r"</form\b", re.IGNORECASE)
+
 #: Kinds of container. LAYOUT counts as ASIDE until an article element opens in it.
 INSIDE, UNKNOWN, ASIDE, LAYOUT = 1, 0, -1, -2
 
@@ -82,6 +86,12 @@ def _region(tag: str, attrs: str, around: int, in_article: bool) -> int:
     return around
 
 
+def _wraps_page(page: str, start: int) -> bool:
+    """Whether a form that opens at ``start`` holds most of the page, as some frameworks write it; it then says nothing about the text."""
+    end = FORM_END.search(page, start)
+    return 2 * ((end.start() if end else len(page)) - start) > len(page)
+
+
 def blocks(page: str) -> list[Block]:
     """The page's text blocks in order, with white space collapsed and character references decoded."""
     out: list[Block] = []
@@ -110,6 +120,8 @@ def blocks(page: str) -> list[Block]:
             add(page[at:token.start()])
         at = token.end()
         tag = (token["tag"] or "").lower()
+        if tag == "form" and not token["end"] and _wraps_page(page, at):
+            tag = "div"
         if tag == "br":
             parts.append(" ")
         elif tag == "a":

@@ -87,6 +87,8 @@ class Bins:
 
 def pack_shard(rows: pd.DataFrame, capacity: int) -> pd.DataFrame:
     """Packs one shard with columns ``shard, id, size, source, cluster``."""
+    # Rows arrive in any order; sorted, equal pieces are placed alike in every run.
+    rows = rows.sort_values(["id", "size", "source", "cluster"])
     sources, clusters = _bits(rows["source"]), _bits(rows["cluster"])
     pieces = []
     for i, (doc, size) in enumerate(zip(rows["id"], rows["size"])):

@@ -57,7 +57,14 @@ def text_features(text: str) -> list[float]:
             len(set(lines)) / max(len(lines), 1)]
 
 
-def fit(rows: np.ndarray, good: np.ndarray, seed: int = 0) -> tuple[np.ndarray, float]:
+def quantile(values: np.ndarray, weight: np.ndarray, share: float) -> float:
+    """The value below which ``share`` of the weight lies, between neighbours in proportion."""
+    order = np.argsort(values)
+    before = np.cumsum(weight[order]) - weight[order]
+    return float(np.interp(share, before / max(before[-1], 1e-12), values[order]))
+
+
+def fit(rows: np.ndarray, good: np.ndarray, weight: np.ndarray, seed: int = 0) -> tuple[np.ndarray, float]:
     """Weights of the ranking score and the offset that makes it 0 at the dividing quantile."""
     if good.all() or not good.any():
         return np.zeros(rows.shape[1]), 0.0
@@ -69,7 +76,7 @@ def fit(rows: np.ndarray, good: np.ndarray, seed: int = 0) -> tuple[np.ndarray,
         wrong = 1 / (1 + np.exp(np.clip(pairs @ weights, -500, 500)))
         weights += RATE * (pairs.T @ wrong / PAIRS - SHRINKAGE * weights)
     weights /= spread
-    return weights, -float(np.quantile(rows @ weights, (~good).mean()))
+    return weights, -quantile(rows @ weights, weight, weight[~good].sum() / weight.sum())
 
 
 def featured(docs: DataFrame, *columns: str) -> DataFrame:
@@ -87,8 +94,8 @@ def featured(docs: DataFrame, *columns: str) -> DataFrame:
 
 def rank_quality(docs: DataFrame, labels: DataFrame, most_labels: int = MOST_LABELS) -> DataFrame:
     """One row per document: ``doc_id, held_out, score, predicted``."""
-    sample = featured(training_texts(docs, labels, "quality", most_labels), "label").toPandas()
-    weights, offset = fit(sample[FEATURES].to_numpy(float), sample["label"].to_numpy() == 1)
+    sample = featured(training_texts(docs, labels, "quality", most_each=most_labels // 2), "label", "weight").toPandas()
+    weights, offset = fit(sample[FEATURES].to_numpy(float), sample["label"].to_numpy() == 1, sample["weight"].to_numpy())
     # As a string the id survives pandas exactly, nulls included.
     rows = featured(docs.select("text", F.col("doc_id").cast("string").alias("doc_id")), "doc_id")
     raw = sum((F.col(name) * float(w) for name, w in zip(FEATURES, weights)), F.lit(offset))
