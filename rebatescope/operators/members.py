@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 import hmac
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,21 +52,23 @@ def reference_token(secret: str, member_id: str) -> str:
     return hmac.new(secret.encode("utf-8"), member_id.encode("utf-8"), hashlib.sha256).hexdigest()
 
 
+def _padded_keys(secret: str) -> tuple[bytes, bytes]:
+    """The two 64-byte keys that HMAC derives from a secret."""
+    key = secret.encode("utf-8")
+    key = (hashlib.sha256(key).digest() if len(key) > 64 else key).ljust(64, b"\0")
+    return bytes(b ^ 0x36 for b in key), bytes(b ^ 0x5C for b in key)
+
+
 def tokenize_members(claims: DataFrame, secret: str) -> tuple[DataFrame, DataFrame]:
     """(tokenized claims, lookup): member ids replaced by keyed tokens, and the lookup to map back.
 
-    The secret reaches the tasks as a broadcast value, so that neither query
-    plans nor event logs show it.
+    Tokens are :func:`reference_token`, worked out with built-in functions. The keys are the data of a one-row
+    table, so that neither query plans nor event logs show them.
     """
-    shared = claims.sparkSession.sparkContext.broadcast(secret)
-
-    @F.pandas_udf("string")
-    def member_token(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda i: reference_token(shared.value, i), na_action="ignore")
-
-    token = member_token("member_id")
-    lookup = (claims.select("member_id").where(F.col("member_id").isNotNull()).distinct()
+    keys = F.broadcast(claims.sparkSession.createDataFrame([_padded_keys(secret)], "_inner binary, _outer binary"))
+    inner = F.unhex(F.sha2(F.concat("_inner", F.encode("member_id", "utf-8")), 256))
+    token = F.sha2(F.concat("_outer", inner), 256)
+    lookup = (claims.select("member_id").where(F.col("member_id").isNotNull()).distinct().crossJoin(keys)
               .select("member_id", token.alias("member_token")))
-    cols = [F.when(F.col("member_id").isNotNull(), token).alias("member_token") if c == "member_id" else F.col(c)
-            for c in claims.columns]
-    return claims.select(*cols), lookup
+    cols = [token.alias("member_token") if c == "member_id" else F.col(c) for c in claims.columns]
+    return claims.crossJoin(keys).select(*cols), lookup

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from rebatescope.sources.tables import Tables
 from rebatescope.sources.workspace import run_dir, stage
 from rebatescope.functions.quarters import quarter_of
 
+logger = logging.getLogger(__name__)
+
 
 def validate_rebate_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pass or fail of every dataset check over claims, drugs, invoices and labels."""
@@ -34,9 +38,17 @@ def orphan_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def net_count_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Net claim counts against invoiced claim counts per product, client and quarter."""
+    """Net claim counts against invoiced claim counts per product, client and quarter.
+
+    The overall verdict is logged and stored beside the rows, as table ``verdict``.
+    """
     t = Tables(spark, tables_dir)
-    return ops.net_count_check(t.rx_claims, t.rebate_invoices)
+    out = run_dir(spark, "net_count_check")
+    rows = write_partitioned(ops.net_count_check(t.rx_claims, t.rebate_invoices), f"{out}/rows")
+    verdict = write_partitioned(ops.net_count_verdict(rows), f"{out}/verdict").first()
+    logger.info("net claim counts %s: differences add up to %s, %s keys failed; stored in %s", "pass" if verdict["passed"] else "FAIL",
+                verdict["total_diff"], verdict["failed_keys"], out)
+    return rows
 
 
 def gross_cost_check(spark: SparkSession, tables_dir: str) -> DataFrame:

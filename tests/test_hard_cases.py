@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from rebatescope.operators.claims import claim_roots, net_claims
@@ -15,7 +17,7 @@ from rebatescope.operators.quality import contract_sanity_check
 from rebatescope.operators.stats import group_quantiles
 from rebatescope.sources.domain import write_domain_tables
 from rebatescope.sources.tables import SCHEMAS, Tables
-from rebatescope.streaming.claims import append_new_claims, update_utilization
+from rebatescope.streaming.claims import append_claims, claim_stream, each_new_batch, stream_utilization
 
 
 def _claims(spark, rows):
@@ -56,13 +58,20 @@ def test_quantiles_when_most_values_are_equal(spark):
 
 
 def test_replayed_batch_repeats_its_update(spark, tmp_path):
-    history, totals = str(tmp_path / "history"), str(tmp_path / "totals")
+    landing, history, totals, checkpoint = (str(tmp_path / name) for name in ("landing", "history", "totals", "checkpoint"))
     batch = _claims(spark, [("C1", None, "paid", dt.date(2024, 2, 1), 2.0), ("C2", None, "paid", dt.date(2024, 7, 1), 3.0)])
-    append_new_claims(batch, history)  # the job dies here and the batch comes again
-    append_new_claims(batch, history)
-    update_utilization(batch, history, totals)
+    batch.write.parquet(landing)
+
+    def dies(new, number):
+        append_claims(new, number, history)
+        raise RuntimeError("the job dies before the totals are updated")
+
+    with pytest.raises(StreamingQueryException):
+        each_new_batch(claim_stream(spark, landing), checkpoint, dies)
+    assert spark.read.parquet(history).count() == 2
+    got = stream_utilization(spark, landing, history, totals, checkpoint)
     assert spark.read.parquet(history).count() == 2
-    assert {(r.quarter, r.claims, r.quantity) for r in spark.read.parquet(totals).collect()} == {("2024-Q1", 1, 2.0), ("2024-Q3", 1, 3.0)}
+    assert {(r.quarter, r.claims, r.quantity) for r in got.collect()} == {("2024-Q1", 1, 2.0), ("2024-Q3", 1, 3.0)}
 
 
 def test_claim_files_are_in_fill_date_order(spark, sf_small, tmp_path):
