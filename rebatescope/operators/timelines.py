@@ -20,12 +20,13 @@ CONTRACT_TERMS = ["contract_id", "contract_seq", "rebate_basis", "rebate_rate",
 
 
 def timeline(records: DataFrame, keys: list[str], order: list[str | Column], payload: list[str],
-             start: str = "effective_date_start", end: str = "effective_date_end") -> DataFrame:
+             start: str = "effective_date_start", end: str = "effective_date_end", every: bool = False) -> DataFrame:
     """``keys, valid_from, valid_to, record, matches``: stretches of days with the same records in force.
 
     ``record`` holds the payload of the record that is smallest by ``order`` and ``matches`` counts the
     different ones. Both dates are included and a null ``valid_to`` is open. A record without a start,
-    or that ends before it starts, is never in force.
+    or that ends before it starts, is never in force. With ``every``, ``record`` is the list of all records
+    in force instead; use it for keys that have few.
     """
     order = [F.col(o) if isinstance(o, str) else o for o in order]
     spans = (records.where(F.col(start).isNotNull() & (F.col(end).isNull() | (F.col(end) >= F.col(start))))
@@ -36,7 +37,7 @@ def timeline(records: DataFrame, keys: list[str], order: list[str | Column], pay
     stretches = days.withColumn("valid_to", F.date_sub(following, 1))
     return (stretches.join(spans, keys).where(in_force("_start", "_end", "valid_from"))
                      .groupBy(*keys, "valid_from", "valid_to")
-                     .agg(F.min_by("record", "_order").alias("record"), F.count(F.lit(1)).cast("int").alias("matches")))
+                     .agg((F.collect_set("record") if every else F.min_by("record", "_order")).alias("record"), F.count(F.lit(1)).cast("int").alias("matches")))
 
 
 def _latest_first(column: str) -> Column:

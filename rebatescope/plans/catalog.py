@@ -123,5 +123,8 @@ JOBS = {
     "audit_queue_history": reports.audit_queue_history,
     "case_audit_trail": reports.case_audit_trail,
     "contract_rate_drift": reports.contract_rate_drift,
+    "claim_coverage_check": reports.claim_coverage_check,
+    "medical_rebate_gap": reports.medical_rebate_gap,
+    "rebate_change_drivers": reports.rebate_change_drivers,
     "run_report": quality.run_report,
 }

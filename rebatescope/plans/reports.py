@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rebatescope.operators import drift, history, recovery
+from rebatescope.operators import coverage, drift, history, recovery
 from rebatescope.operators import reports as ops
 from rebatescope.plans.patterns import leakage_case_union
 from rebatescope.sources.tables import Tables
+from rebatescope.sources.workspace import store
 
 
 def audit_window_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,3 +81,22 @@ def contract_rate_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contracts paid away from their agreed rate for several quarters."""
     t = Tables(spark, tables_dir)
     return drift.contract_rate_drift(t.rebate_invoices, t.rx_claims, t.drugs, t.rebate_contracts)
+
+
+def claim_coverage_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims outside their member's coverage, or booked to the wrong client or line of business."""
+    t = Tables(spark, tables_dir)
+    return coverage.claim_coverage(t.rx_claims, t.enrollment, t.drugs, t.rebate_contracts)
+
+
+def medical_rebate_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebates on physician-administered drugs and the part that no invoice billed; unresolved claims are stored apart."""
+    t = Tables(spark, tables_dir)
+    gap, unresolved = coverage.medical_rebate_gap(t.medical_claims, t.hcpcs_crosswalk, t.rx_claims, t.drugs, t.rebate_contracts, t.rebate_invoices)
+    store(unresolved, "unresolved_medical_claims")
+    return gap
+
+
+def rebate_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume, rate, short payment, or products gained and lost: why each client's rebates changed."""
+    return coverage.rebate_change_drivers(Tables(spark, tables_dir).rebate_invoices)
