@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 
 from rebatescope.functions.keys import brand_key
 from rebatescope.operators.common import in_force
+from rebatescope.sources.workspace import store
 
 CONTRACT_TERMS = ["contract_id", "contract_seq", "rebate_basis", "rebate_rate", "minimum_guarantee", "channel_exclusions",
                   "lob_exclusions", "requires_preferred", "nonpreferred_rate", "effective_date_start", "effective_date_end"]
@@ -35,9 +36,11 @@ def timeline(records: DataFrame, keys: list[str], order: list[str | Column], pay
     days = spans.select(*keys, F.explode(F.array("_start", F.date_add("_end", 1))).alias("valid_from")).where("valid_from is not null").distinct()
     following = F.lead("valid_from").over(Window.partitionBy(*keys).orderBy("valid_from"))
     stretches = days.withColumn("valid_to", F.date_sub(following, 1))
-    return (stretches.join(spans, keys).where(in_force("_start", "_end", "valid_from"))
-                     .groupBy(*keys, "valid_from", "valid_to")
+    # Stored, a timeline has a known size, by which Spark decides whether to broadcast it.
+    found = (stretches.join(spans, keys).where(in_force("_start", "_end", "valid_from"))
+                      .groupBy(*keys, "valid_from", "valid_to")
                      .agg((F.collect_set("record") if every else F.min_by("record", "_order")).alias("record"), F.count(F.lit(1)).cast("int").alias("matches")))
+    return store(found, "timeline")
 
 
 def _latest_first(column: str) -> Column:
