@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebatescope.llm import exact_dedup, ngram_join, packing, secret_scan, toxicity
-from rebatescope.sources.workspace import run_dir, store
+from rebatescope.sources.workspace import store
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Masks passwords, keys and tokens; every document stays."""
-    masked = secret_scan.mask_secrets(docs, run_dir(spark, "secret_ledger"))
+    masked = secret_scan.mask_secrets(docs)
     return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
 
 
