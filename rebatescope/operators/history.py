@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from rebatescope.functions.money import safe_div
+
 CASE = ["ndc11", "client_id", "invoice_quarter"]
 
 
@@ -47,3 +49,41 @@ def case_audit_trail(outcomes: DataFrame, invoices: DataFrame, payments: DataFra
     seq = F.row_number().over(Window.partitionBy(*CASE).orderBy("event_ts", "event", "ref_id", "invoice_id"))
     return queued.unionByName(reviewed).unionByName(paid).select(
         *CASE, seq.alias("seq"), "event_ts", "event", "invoice_id", "ref_id", "decision", "amount")
+
+
+def _entries(queues: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Per case: when it was first queued, at which rank, and the rebate gap of its lines in that run."""
+    run = ["team_id", "run_id"]
+    rows = queues.groupBy(*run, "invoice_id").agg(F.min("rank").alias("rank"), F.max("rebate_gap").alias("gap"))
+    times = queues.groupBy(*run).agg(F.min("published_ts").alias("entry_ts"))
+    cases = rows.join(invoices.select("invoice_id", *CASE).distinct(), "invoice_id").groupBy(*run, *CASE).agg(
+        F.min("rank").alias("rank"), F.sum("gap").alias("gap"))
+    first = F.min_by(F.struct("entry_ts", "rank", "gap"), F.struct("entry_ts", *run))
+    return cases.join(times, run).groupBy(*CASE).agg(first.alias("entry")).select(*CASE, "entry.*")
+
+
+def monthly_program_monitor(queues: DataFrame, invoices: DataFrame, outcomes: DataFrame, leading: int = 100,
+                            least_precision: float = 0.5) -> DataFrame:
+    """What became of the cases that each month's queues raised: reviewed, confirmed, recovered, and how fast.
+
+    A case counts once, in the month of the run that first listed one of its lines; its result is the latest
+    review since then. ``reassess`` marks a month whose ``leading`` cases were confirmed less often than
+    ``least_precision``, as were those of the month before.
+    """
+    entries = _entries(queues, invoices)
+    since = entries.select(*CASE, "entry_ts").join(outcomes, CASE).where("ts >= entry_ts")
+    results = since.groupBy(*CASE).agg(F.max_by(F.struct("decision", "recovered_amount", "ts"), F.struct("ts", "outcome_id")).alias("result"))
+    cases = entries.join(results, CASE, "left").withColumn("month", F.date_format("entry_ts", "yyyy-MM"))
+    top, decision, recovered = F.col("rank") <= leading, F.col("result.decision"), F.col("result.recovered_amount")
+    precision = safe_div(F.count_if(top & (decision == "VALID")), F.count_if(top & decision.isin("VALID", "INVALID")))
+    days = F.datediff(F.col("result.ts").cast("date"), F.col("entry_ts").cast("date"))
+    figures = cases.groupBy("month").agg(
+        F.count(F.lit(1)).alias("cases"), F.count("result").alias("reviewed"), F.sum("gap").alias("identified"),
+        F.sum(recovered).alias("recovered"), precision.alias("precision_at_100"), F.median(F.when(recovered > 0, days)).alias("median_days"))
+    runs = queues.groupBy("team_id", "run_id").agg(F.min("published_ts").alias("ts"))
+    months = runs.select(F.date_format("ts", "yyyy-MM").alias("month")).distinct().join(figures, "month", "left")
+    months = months.na.fill(0, ["cases", "reviewed", "identified", "recovered"])
+    low = F.col("precision_at_100") < least_precision
+    before = months.where(low).select(F.date_format(F.add_months(F.to_date("month", "yyyy-MM"), 1), "yyyy-MM").alias("month"), F.lit(True).alias("_low_before"))
+    reassess = F.coalesce(low & F.col("_low_before"), F.lit(False))
+    return months.join(before, "month", "left").withColumn("reassess", reassess).drop("_low_before")

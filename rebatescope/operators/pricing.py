@@ -148,14 +148,15 @@ def priced_claims_detail(claims: DataFrame, drugs: DataFrame, formulary: DataFra
                          cents(expected).alias("expected_rebate")).drop("_k")
 
 
-def resolve_eligibility(claims: DataFrame, drugs: DataFrame, formulary: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Decides whether a contract makes each paid claim rebate-eligible, and at which rate.
+def resolve_eligibility(claims: DataFrame, drugs: DataFrame, formulary: DataFrame, contracts: DataFrame,
+                        paid_only: bool = True) -> DataFrame:
+    """Decides whether a contract makes each paid claim (or each claim) rebate-eligible, and at which rate.
 
     The client's own in-force contracts win; all-client contracts apply only
     when the client has none. Channel (case-insensitive) and line-of-business
     exclusions, then the preferred-product requirement, can deny eligibility.
     """
-    c = paid_claims_with_drug(claims, drugs, inner=False).select(
+    c = paid_claims_with_drug(claims, drugs, inner=False, paid_only=paid_only).select(
         "claim_id", "client_id", "ndc11", "fill_date", "brand_family",
         channel_key("channel").alias("channel"), "line_of_business")
     r = _attach_formulary_and_contract(c, formulary, contracts, all_client_fallback=True)

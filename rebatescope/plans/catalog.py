@@ -125,6 +125,8 @@ JOBS = {
     "contract_rate_drift": reports.contract_rate_drift,
     "claim_coverage_check": reports.claim_coverage_check,
     "medical_rebate_gap": reports.medical_rebate_gap,
+    "monthly_program_monitor": reports.monthly_program_monitor,
+    "dispute_packages": reports.dispute_packages,
     "rebate_change_drivers": reports.rebate_change_drivers,
     "run_report": quality.run_report,
 }

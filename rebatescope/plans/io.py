@@ -16,6 +16,20 @@ from rebatescope.sources.workspace import run_dir
 SECRET_CONF = "spark.rebatescope.token_secret"
 
 
+def token_secret(spark: SparkSession, secret: str | None = None) -> str:
+    """The secret behind member tokens: the argument, else the session setting ``spark.rebatescope.token_secret``.
+
+    When neither is given a random secret is drawn once, with a warning, and kept in that setting, so every
+    call in the session agrees. Keep the secret with the lookup's access controls.
+    """
+    key = secret or spark.conf.get(SECRET_CONF, None)
+    if not key:
+        warnings.warn(f"{SECRET_CONF} is not set: these tokens cannot be reproduced in another session", stacklevel=3)
+        key = secrets.token_hex(32)
+        spark.conf.set(SECRET_CONF, key)
+    return key
+
+
 def write_domain_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes the domain tables as partitioned Parquet and returns the manifest."""
     t = Tables(spark, tables_dir)
@@ -31,19 +45,8 @@ def export_contract_extract(spark: SparkSession, tables_dir: str, out_dir: str |
 
 def tokenize_members(spark: SparkSession, tables_dir: str, secret: str | None = None,
                      out_dir: str | None = None) -> DataFrame:
-    """Member tokens: writes tokenized claims and the lookup to separate folders; returns the lookup.
-
-    The secret comes from the argument, else from the session setting
-    ``spark.rebatescope.token_secret``; when neither is given a random secret
-    is drawn once, with a warning, and kept in that setting, so every call in
-    the session agrees. Keep the secret with the lookup's access controls.
-    """
-    key = secret or spark.conf.get(SECRET_CONF, None)
-    if not key:
-        warnings.warn(f"{SECRET_CONF} is not set: these tokens cannot be reproduced in another session", stacklevel=2)
-        key = secrets.token_hex(32)
-        spark.conf.set(SECRET_CONF, key)
-    claims, lookup = members.tokenize_members(Tables(spark, tables_dir).rx_claims, key)
+    """Member tokens: writes tokenized claims and the lookup to separate folders; returns the lookup."""
+    claims, lookup = members.tokenize_members(Tables(spark, tables_dir).rx_claims, token_secret(spark, secret))
     out = out_dir or run_dir(spark, "member_tokens")
     claims.write.mode("overwrite").parquet(f"{out}/claims")
     lookup.write.mode("overwrite").parquet(f"{out}/lookup")

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rebatescope.operators import coverage, drift, history, recovery
+from rebatescope.operators import coverage, disputes, drift, history, recovery
 from rebatescope.operators import reports as ops
+from rebatescope.plans.io import token_secret
 from rebatescope.plans.patterns import leakage_case_union
+from rebatescope.sources.sinks import write_csv_extract
 from rebatescope.sources.tables import Tables
-from rebatescope.sources.workspace import store
+from rebatescope.sources.workspace import run_dir, store
 
 
 def audit_window_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,3 +102,27 @@ def medical_rebate_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rebate_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Volume, rate, short payment, or products gained and lost: why each client's rebates changed."""
     return coverage.rebate_change_drivers(Tables(spark, tables_dir).rebate_invoices)
+
+
+def monthly_program_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of each month's newly queued cases, and whether the queue needs a second look."""
+    t = Tables(spark, tables_dir)
+    return history.monthly_program_monitor(t.published_queues, t.rebate_invoices, t.case_outcomes)
+
+
+def dispute_packages(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """The claims behind every open dispute, without member ids.
+
+    Also writes one CSV package per manufacturer, the totals of each dispute, and apart from them the disputes
+    that no claim supports.
+    """
+    t = Tables(spark, tables_dir)
+    open_cases = store(disputes.open_disputes(t.case_outcomes), "open_disputes")
+    claims = store(disputes.supporting_claims(open_cases, t.rx_claims, t.drugs, t.formulary, t.rebate_contracts, token_secret(spark, secret)),
+                   "dispute_claims")
+    out = run_dir(spark, "dispute_packages")
+    write_csv_extract(claims, f"{out}/claims", partition_by="manufacturer")
+    totals = store(disputes.dispute_totals_by_case(open_cases, claims, t.rebate_invoices), "dispute_case_totals")
+    write_csv_extract(totals.where("claims > 0"), f"{out}/cases")
+    write_csv_extract(totals.where("claims = 0"), f"{out}/unsupported")
+    return claims
