@@ -32,9 +32,10 @@ WITH rs AS (
 ), fl AS (SELECT ndc11, MIN(launch_date) AS fl FROM drugs GROUP BY 1),
 j AS (
   SELECT l.*, pk.kaps AS prev_aps, z.z, fl.fl,
-         l.a / NULLIF(l.expected_rebate, 0) AS real, l.a / NULLIF(l.scripts_30, 0) AS aps,
+         l.a / NULLIF(l.expected_rebate, 0) AS real, nk.kaps AS aps,
          l.invoiced_utilization / NULLIF(l.claimed, 0) AS ru
   FROM l LEFT JOIN kq pk ON pk.ndc11 = l.ndc11 AND pk.client_id = l.client_id AND pk.qidx = l.qidx - 1
+  LEFT JOIN kq nk ON nk.ndc11 = l.ndc11 AND nk.client_id = l.client_id AND nk.qidx = l.qidx
   LEFT JOIN rz z ON z.ndc11 = l.ndc11 AND z.client_id = l.client_id AND z.quarter = l.quarter
   LEFT JOIN fl ON fl.ndc11 = l.ndc11
 ), c AS (

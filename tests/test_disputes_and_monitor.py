@@ -1,4 +1,4 @@
-"""Dispute packages and the monthly queue monitor against hand-worked rows, which are made up for the tests."""
+"""Dispute packages, the monthly queue monitor and reason codes against hand-worked rows, which are made up for the tests."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 from conftest import assert_same_rows, duckdb_rows
 from rebatescope import plans
+from rebatescope.operators.cases import reason_codes
 from rebatescope.operators.history import monthly_program_monitor
 from rebatescope.operators.members import reference_token
 from rebatescope.plans import reports
@@ -84,3 +85,15 @@ def test_packages_cover_every_netted_eligible_claim(spark, sf_small):
     rows = got.join(paid, "claim_id", "left_semi").select("claim_id", "contract_id", "applied_rate").collect()
     want = duckdb_rows(tables, sql)[1]
     assert len(want) > 0 and sorted(map(tuple, rows)) == sorted(want)
+
+
+def test_split_lines_are_no_drop_in_yield(spark):
+    """A quarter billed in two lines earns as much per script as the one before; the quarter after earns a third."""
+    line = {"ndc11": "n", "client_id": "C", "expected_rebate": 100.0}
+    invoices = [{**line, "invoice_id": i, "invoice_quarter": q, "actual_rebate": a} for i, q, a in [
+        (1, "2024-Q1", 90.0), (2, "2024-Q2", 80.0), (3, "2024-Q2", 20.0), (4, "2024-Q3", 33.0)]]
+    claims = [{"claim_id": str(month), "group_id": "c", "ndc11": "n", "fill_date": date(2024, month, 1), "arrival_ts": datetime(2025, 1, 1), "days_supply": 30,
+               "quantity": 1.0} for month in (1, 4, 7)]
+    no_peers = spark.createDataFrame([], "ndc11 string, client_id string, quarter string, z double")
+    got = reason_codes(_table(spark, "rebate_invoices", invoices), _table(spark, "drugs", []), _table(spark, "rx_claims", claims), no_peers)
+    assert {r.invoice_id for r in got.collect() if "YIELD_DROP" in r.codes} == {4}
