@@ -35,6 +35,22 @@ def test_near_copies_match_all_pairs(spark, monkeypatch):
     assert vector_dedup.mark_near_copies(table.limit(0)).count() == 0
 
 
+def test_each_vector_is_stored_once_however_many_cells_it_visits(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "CELL_ROWS", 12)
+    stored, store = {}, vector_dedup.store
+
+    def counted(df, purpose):
+        out = store(df, purpose)
+        stored[purpose] = out.count()
+        return out
+
+    monkeypatch.setattr(vector_dedup, "store", counted)
+    rng = np.random.default_rng(5)
+    rows = [(i, [float(x) for x in rng.normal(size=16)], 0) for i in range(300)]
+    vector_dedup.find_links(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int"))
+    assert stored == {"vector_cells": 300}
+
+
 def test_components_of_long_chains(spark):
     edges = [(i, i + 1) for i in range(200)] + [(i + 1, i) for i in range(300, 340)] + [(5, 5), (7, 6)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
