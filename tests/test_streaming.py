@@ -94,3 +94,16 @@ def test_refresh_ranks_with_its_stored_model_and_restores_queues(spark, sf_small
     refresh.publish(spark, out, runs[0])
     first = spark.read.parquet(f"{out}/queues/run_id={runs[0]}")
     assert refresh.current_queue(spark, out).exceptAll(first).count() == 0
+
+
+def test_remembered_ids_have_few_parts_whatever_the_shuffle_setting(spark, sf_small, tmp_path):
+    before = spark.conf.get(stream.PARTITIONS)
+    spark.conf.set(stream.PARTITIONS, 60)
+    try:
+        _land(Tables(spark, sf_small).rx_claims.limit(200), str(tmp_path / "landing/a"))
+        stream.ingest_claims(spark, str(tmp_path / "landing/*"), str(tmp_path / "history"), str(tmp_path / "checkpoint"))
+        assert spark.conf.get(stream.PARTITIONS) == "60"
+    finally:
+        spark.conf.set(stream.PARTITIONS, before)
+    parts = [p for p in (tmp_path / "checkpoint/state/0").iterdir() if p.name.isdigit()]
+    assert 0 < len(parts) <= stream.STATE_PARTS * spark.sparkContext.defaultParallelism < 60
