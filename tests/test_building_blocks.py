@@ -167,3 +167,20 @@ def test_offending_rows_match_the_failed_counts(spark, odd_dir):
     checks = {r.check: r for r in validate_rebate_dataset(spark, odd_dir).collect()}
     for name in ["claim_null_keys", "future_claims", "utilization_reconciles", "claim_ndc_in_drugs"]:
         assert dataset_check_offenders(spark, odd_dir, name).count() == checks[name].n_failed
+
+
+def test_claims_without_an_original_spread_over_tasks(spark):
+    from rebatescope.operators.claims import with_original
+    claims = spark.range(1000).selectExpr("concat('C', id) as claim_id", "case id when 5 then 'C7' when 6 then 'gone' end as original_claim_id")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = with_original(claims, claims, "found").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(rows) == 1000 and [(r.claim_id, r.found) for r in rows if r.found] == [("C5", "C7")]
+    tasks = [r.task for r in rows]
+    assert max(tasks.count(t) for t in set(tasks)) < 300
