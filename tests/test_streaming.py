@@ -107,3 +107,14 @@ def test_remembered_ids_have_few_parts_whatever_the_shuffle_setting(spark, sf_sm
         spark.conf.set(stream.PARTITIONS, before)
     parts = [p for p in (tmp_path / "checkpoint/state/0").iterdir() if p.name.isdigit()]
     assert 0 < len(parts) <= stream.STATE_PARTS * spark.sparkContext.defaultParallelism < 60
+
+
+def test_a_micro_batch_saves_only_the_ids_that_it_changed(spark, sf_small, tmp_path):
+    before = {name: spark.conf.get(name, None) for name in stream.STATE_STORE}
+    rx = Tables(spark, sf_small).rx_claims
+    for name in ("a", "b"):
+        _land(rx.limit(200), str(tmp_path / f"landing/{name}"))
+    stream.ingest_claims(spark, str(tmp_path / "landing/*"), str(tmp_path / "history"), str(tmp_path / "checkpoint"), max_files_per_batch=1)
+    saved = {p.name for p in (tmp_path / "checkpoint/state/0/0").iterdir()}
+    assert {"1.changelog", "2.changelog"} <= saved and not {"1.zip", "2.zip"} & saved
+    assert before == {name: spark.conf.get(name, None) for name in stream.STATE_STORE}
