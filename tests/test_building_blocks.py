@@ -184,3 +184,11 @@ def test_claims_without_an_original_spread_over_tasks(spark):
     assert len(rows) == 1000 and [(r.claim_id, r.found) for r in rows if r.found] == [("C5", "C7")]
     tasks = [r.task for r in rows]
     assert max(tasks.count(t) for t in set(tasks)) < 300
+
+
+def test_detectors_share_one_reading_of_the_claim_feed(spark, sf_small):
+    from rebatescope.plans.patterns import detector_hits
+    from rebatescope.sources.tables import Tables
+
+    for name, hits in detector_hits(Tables(spark, sf_small)).items():
+        assert not [f for f in hits.inputFiles() if "rx_claims" in f], name
