@@ -69,8 +69,8 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
             yield repeated()
 
     counts = docs.select("text").mapInPandas(counted, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = counts.where(F.col("n") >= FREQUENT_FROM).orderBy(F.desc("n"), "shingle").limit(MOST_FREQUENT).toPandas()
-    return np.sort(top["shingle"].to_numpy(np.int64).view(np.uint64))
+    top = counts.where(F.col("n") >= FREQUENT_FROM).orderBy(F.desc("n"), "shingle").limit(MOST_FREQUENT)
+    return np.sort(top.select("shingle").toArrow()["shingle"].to_numpy().view(np.uint64))
 
 
 def prefix(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:

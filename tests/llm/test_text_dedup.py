@@ -9,7 +9,7 @@ import re
 import numpy as np
 import pytest
 
-from rebatescope.llm import exact_dedup, ngram_join, passage_dedup
+from rebatescope.llm import bloom, exact_dedup, ngram_join, passage_dedup
 
 WORDS = "lorem ipsum dolor sit amet consetetur sadipscing elitr sed diam nonumy eirmod tempor invidunt ut labore".split()
 
@@ -123,3 +123,18 @@ def test_links_between_families_stay_few():
         assert len(links) == len(sets) - 2
         assert all(len(np.intersect1d(sets[a], sets[b])) >= 0.8 * len(np.union1d(sets[a], sets[b])) for a, b in links)
         assert not ngram_join.spanning_links(ids, ids % 1, sets)
+
+
+def test_bloom_filter_misses_no_key_and_is_sent_out_once(spark):
+    rows = spark.range(40_000).selectExpr("id", "xxhash64(id) as key")
+    held, slots = rows.where("id < 4000"), bloom.slots_for(4000)
+    probed = bloom.probe(rows, bloom.build(held, slots), slots)
+    assert probed.where("id < 4000 and not maybe").count() == 0
+    assert probed.where("id >= 4000 and maybe").count() < 0.04 * 36_000
+    plan = probed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftOuter") == 1
+
+    twice = held.unionAll(rows.where("id < 100"))
+    repeated = bloom.probe(held, bloom.build(twice, slots, times=2), slots)
+    assert repeated.where("id < 100 and not maybe").count() == 0
+    assert repeated.where("id >= 100 and maybe").count() < 0.06 * 3900
