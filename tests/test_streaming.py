@@ -77,6 +77,18 @@ def test_claim_sent_again_with_another_fill_date_counts_once(spark, tmp_path):
     assert sorted(r.claim_id for r in history.collect()) == ["C1", "C2", "C3"]
 
 
+def test_a_micro_batch_reads_only_the_history_of_its_quarters(spark, tmp_path):
+    """Made-up history: two quarters and a claim without a fill date, which belongs to no quarter."""
+    history = str(tmp_path / "history")
+    rows = spark.createDataFrame([("C1", "2024-Q1"), ("C2", "2024-Q2"), ("C3", None)], "claim_id string, fill_quarter string")
+    stream.append_claims(rows, 0, history)
+    for new, want in ((rows.where("claim_id <> 'C1'"), ["C2"]), (rows.where("claim_id = 'C3'"), []), (rows.limit(0), [])):
+        got = stream.touched_history(new, history)
+        assert [r.claim_id for r in got.collect()] == want
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert "FileScan" not in plan or "PartitionFilters: [fill_quarter" in plan
+
+
 def test_refresh_ranks_with_its_stored_model_and_restores_queues(spark, sf_small, tmp_path):
     from rebatescope.streaming import refresh
     t = Tables(spark, sf_small)
