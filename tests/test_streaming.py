@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from rebatescope.operators.claims import first_arrival
 from rebatescope.sources.tables import Tables
+from rebatescope.sources.workspace import shared_dir
 from rebatescope.streaming import claims as stream
 
 
@@ -89,6 +91,17 @@ def test_a_micro_batch_reads_only_the_history_of_its_quarters(spark, tmp_path):
         assert "FileScan" not in plan or "PartitionFilters: [fill_quarter" in plan
 
 
+def test_new_claims_are_written_once_and_a_large_quarter_in_several_files(spark, sf_small, tmp_path):
+    elsewhere = Path(shared_dir(spark))
+    before = set(elsewhere.rglob("*.parquet"))
+    quarter = Tables(spark, sf_small).rx_claims.where("fill_date between '2024-01-01' and '2024-03-31'")
+    _land(quarter, str(tmp_path / "landing/a"))
+    with stream.configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}):
+        stream.ingest_claims(spark, str(tmp_path / "landing/*"), str(tmp_path / "history"), str(tmp_path / "checkpoint"))
+    assert set(elsewhere.rglob("*.parquet")) == before
+    assert len(list((tmp_path / "history/fill_quarter=2024-Q1/batch=0").glob("*.parquet"))) > 1
+
+
 def test_refresh_ranks_with_its_stored_model_and_restores_queues(spark, sf_small, tmp_path):
     from rebatescope.streaming import refresh
     t = Tables(spark, sf_small)
