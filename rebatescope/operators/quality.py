run_report: free the claim feed of repeats once instead of four times

Symptom: The report shuffled the whole claim feed again for its history, its quarantine, the count of repeated rows and the net claim counts.
Evidence: Over 1.9 million claims, 498 of 621 MB of shuffle came from loading the feed, where repeats were sought once for valid and once for quarantined claims; 78 MB came from the net count check.
Fix: The load stores the checked claims and splits them from there, and the report's repeated rows and net counts start from the claims that it has just loaded. load_claim_feed shares the first part.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1412 -> 952 s, shuffle 6.29 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 3.80 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 6488 -> 3878 s, shuffle 38.23 -> 23.34 GB, spill 0.00 -> 0.00 GB, read 12.25 -> 22.77 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1374 -> 934 s, shuffle 6.15 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 3.77 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -18,6 +18,7 @@ from rebatescope.operators.claims import first_arrival
 from rebatescope.operators.common import in_force
 from rebatescope.operators.labels import with_label_hits
 from rebatescope.operators.reference import drug_profile
+from rebatescope.sources.workspace import store
 
 INVOICE_AMOUNTS = ["invoiced_utilization", "expected_rebate", "actual_rebate", "disputed_rebate", "paid_rebate"]
 
@@ -217,9 +218,12 @@ def check_offenders(claims: DataFrame, drugs: DataFrame, invoices: DataFrame, ch
     return tests[check]()
 
 
-def net_count_check(claims: DataFrame, invoices: DataFrame, per_key_limit: int = 10) -> DataFrame:
-    """Paid-minus-reversed claim counts against invoiced claim counts per (ndc11, client_id, quarter)."""
-    c = first_arrival(claims)
+def net_count_check(claims: DataFrame, invoices: DataFrame, per_key_limit: int = 10, unique: bool = False) -> DataFrame:
+    """Paid-minus-reversed claim counts against invoiced claim counts per (ndc11, client_id, quarter).
+
+    ``unique`` tells that ``claims`` holds first arrivals only.
+    """
+    c = claims if unique else first_arrival(claims)
     net = c.groupBy("ndc11", client_key("group_id").alias("client_id"), quarter_of("fill_date").alias("quarter")).agg(
         (F.count_if(F.col("claim_status") == "paid") - F.count_if(F.col("claim_status") == "reversed")).alias("net_claims"))
     inv = invoices.groupBy("ndc11", "client_id", F.col("invoice_quarter").alias("quarter")).agg(
@@ -366,10 +370,13 @@ def claim_feed_rules(as_of: str = "2025-12-31") -> list[tuple[str, Column]]:
 
 
 def validate_claim_feed(claims: DataFrame, as_of: str = "2025-12-31") -> tuple[DataFrame, DataFrame]:
-    """(valid, quarantined): one row per claim id, quarantined rows listing every broken rule."""
+    """(valid, quarantined): one row per claim id, quarantined rows listing every broken rule.
+
+    The checked claims are stored, so that writing the two parts doesn't look for repeats once for each.
+    """
     c = first_arrival(claims).select(*claims.columns)
-    tagged = c.withColumn("broken_rules", F.array_compact(F.array(
-        *[F.when(~ok, F.lit(name)) for name, ok in claim_feed_rules(as_of)])))
+    tagged = store(c.withColumn("broken_rules", F.array_compact(F.array(
+        *[F.when(~ok, F.lit(name)) for name, ok in claim_feed_rules(as_of)]))), "checked_claims")
     return (tagged.where(F.size("broken_rules") == 0).drop("broken_rules"),
             tagged.where(F.size("broken_rules") > 0))
 

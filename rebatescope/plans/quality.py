@@ -12,7 +12,7 @@ from rebatescope.operators.diagnostics import claim_quality_flags as flags
 from rebatescope.operators.diagnostics import quality_scorecard as card
 from rebatescope.operators.diagnostics import queue_diagnostics as diag
 from rebatescope.sources.sinks import write_partitioned
-from rebatescope.sources.tables import Tables
+from rebatescope.sources.tables import SCHEMAS, Tables
 from rebatescope.sources.workspace import run_dir, stage
 from rebatescope.functions.quarters import quarter_of
 
@@ -37,14 +37,16 @@ def orphan_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.orphan_key_report(Tables(spark, tables_dir))
 
 
-def net_count_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+def net_count_check(spark: SparkSession, tables_dir: str, feed_dir: str | None = None) -> DataFrame:
     """Net claim counts against invoiced claim counts per product, client and quarter.
 
-    The overall verdict is logged and stored beside the rows, as table ``verdict``.
+    The overall verdict is logged and stored beside the rows, as table ``verdict``. With ``feed_dir``, the folder
+    of a ``load_claim_feed`` run over the same tables, its claims are counted and need not be freed of repeats again.
     """
     t = Tables(spark, tables_dir)
     out = run_dir(spark, "net_count_check")
-    rows = write_partitioned(ops.net_count_check(t.rx_claims, t.rebate_invoices), f"{out}/rows")
+    claims = loaded_claims(spark, feed_dir) if feed_dir else t.rx_claims
+    rows = write_partitioned(ops.net_count_check(claims, t.rebate_invoices, unique=bool(feed_dir)), f"{out}/rows")
     verdict = write_partitioned(ops.net_count_verdict(rows), f"{out}/verdict").first()
     logger.info("net claim counts %s: differences add up to %s, %s keys failed; stored in %s", "pass" if verdict["passed"] else "FAIL",
                 verdict["total_diff"], verdict["failed_keys"], out)
@@ -112,14 +114,22 @@ def load_claim_feed(spark: SparkSession, tables_dir: str, as_of: str = "2025-12-
     return history.drop("fill_quarter")
 
 
+def loaded_claims(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The first row of every claim, valid or quarantined, as a ``load_claim_feed`` run stored them in ``feed_dir``."""
+    claims = spark.read.schema(SCHEMAS["rx_claims"])
+    return claims.parquet(f"{feed_dir}/history").drop("fill_quarter").unionByName(claims.parquet(f"{feed_dir}/quarantine"))
+
+
 def claim_feed_report(spark: SparkSession, tables_dir: str, feed_dir: str) -> DataFrame:
-    """Rows read, repeated, kept and quarantined by a ``load_claim_feed`` run stored in ``feed_dir``."""
+    """Rows read, repeated, kept and quarantined by a ``load_claim_feed`` run over the same tables, stored in ``feed_dir``."""
     t = Tables(spark, tables_dir)
-    read = t.rx_claims.agg(F.count(F.lit(1)).alias("rows_read"), F.count_distinct("claim_id").alias("_ids"))
-    kept = spark.read.parquet(f"{feed_dir}/history").agg(F.count(F.lit(1)).alias("rows_kept"))
-    quar = spark.read.parquet(f"{feed_dir}/quarantine").agg(F.count(F.lit(1)).alias("rows_quarantined"))
+    stored = spark.read.schema(SCHEMAS["rx_claims"])
+    read = t.rx_claims.agg(F.count(F.lit(1)).alias("rows_read"))
+    # each id is stored once, so its distinct ids need no search
+    kept = stored.parquet(f"{feed_dir}/history").agg(F.count(F.lit(1)).alias("rows_kept"), F.count("claim_id").alias("_kept_ids"))
+    quar = stored.parquet(f"{feed_dir}/quarantine").agg(F.count(F.lit(1)).alias("rows_quarantined"), F.count("claim_id").alias("_bad_ids"))
     return read.crossJoin(kept).crossJoin(quar).select(
-        "rows_read", (F.col("rows_read") - F.col("_ids")).alias("rows_repeated"), "rows_kept", "rows_quarantined")
+        "rows_read", (F.col("rows_read") - F.col("_kept_ids") - F.col("_bad_ids")).alias("rows_repeated"), "rows_kept", "rows_quarantined")
 
 
 def run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,7 +137,7 @@ def run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "claim_feed")
     load_claim_feed(spark, tables_dir, out_dir=out)
     report = ops.run_report(claim_feed_report(spark, tables_dir, out), validate_rebate_dataset(spark, tables_dir),
-                            net_count_check(spark, tables_dir))
+                            net_count_check(spark, tables_dir, out))
     return write_partitioned(report, f"{out}/report")
 
 

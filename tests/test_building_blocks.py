@@ -192,3 +192,19 @@ def test_detectors_share_one_reading_of_the_claim_feed(spark, sf_small):
 
     for name, hits in detector_hits(Tables(spark, sf_small)).items():
         assert not [f for f in hits.inputFiles() if "rx_claims" in f], name
+
+
+def test_claim_feed_is_freed_of_repeats_once(spark, sf_small):
+    """The report counts the claims that the load stored, also one without an id and claims that came twice."""
+    from rebatescope.operators.quality import net_count_check, validate_claim_feed
+    from rebatescope.sources.tables import Tables
+    t = Tables(spark, sf_small)
+    some = t.rx_claims.limit(50)
+    claims = t.rx_claims.unionByName(some).unionByName(some.limit(1).withColumn("claim_id", F.lit(None).cast("string")))
+    valid, bad = validate_claim_feed(claims)
+    for part in (valid, bad):
+        assert "Window" not in part._jdf.queryExecution().executedPlan().toString()
+    loaded = valid.unionByName(bad.drop("broken_rules"))
+    assert loaded.count() == claims.select("claim_id").distinct().count()
+    got, want = net_count_check(loaded, t.rebate_invoices, unique=True), net_count_check(claims, t.rebate_invoices)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
