@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime
 from pathlib import Path
 
@@ -82,13 +83,17 @@ def test_claim_sent_again_with_another_fill_date_counts_once(spark, tmp_path):
 def test_a_micro_batch_reads_only_the_history_of_its_quarters(spark, tmp_path):
     """Made-up history: two quarters and a claim without a fill date, which belongs to no quarter."""
     history = str(tmp_path / "history")
-    rows = spark.createDataFrame([("C1", "2024-Q1"), ("C2", "2024-Q2"), ("C3", None)], "claim_id string, fill_quarter string")
-    stream.append_claims(rows, 0, history)
-    for new, want in ((rows.where("claim_id <> 'C1'"), ["C2"]), (rows.where("claim_id = 'C3'"), []), (rows.limit(0), [])):
+    first, second, undated = ("C1", "2024-Q1"), ("C2", "2024-Q2"), ("C3", None)
+
+    def claims(*rows):
+        return spark.createDataFrame(list(rows), "claim_id string, fill_quarter string")
+
+    stream.append_claims(claims(first, second, undated), 0, history)
+    for new, want in ((claims(second, undated), ["C2"]), (claims(undated), []), (claims(), [])):
         got = stream.touched_history(new, history)
         assert [r.claim_id for r in got.collect()] == want
         plan = got._jdf.queryExecution().executedPlan().toString()
-        assert "FileScan" not in plan or "PartitionFilters: [fill_quarter" in plan
+        assert "FileScan" not in plan or re.search(r"PartitionFilters: \[[^\]]*fill_quarter#\d+ (IN|=) ", plan)
 
 
 def test_new_claims_are_written_once_and_a_large_quarter_in_several_files(spark, sf_small, tmp_path):
